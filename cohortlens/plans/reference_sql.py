@@ -1,0 +1,36 @@
+"""Reference SQL of the relational queries, for checking results in DuckDB.
+
+Each ``sql/<name>.sql`` file states one query over the source tables (as views
+under their own names).  A ``{{other}}`` placeholder stands for another
+query's result and is expanded into a subquery.
+"""
+
+from __future__ import annotations
+
+import re
+from importlib import resources
+
+_PLACEHOLDER = re.compile(r"\{\{(\w+)\}\}")
+
+
+def available() -> list[str]:
+    folder = resources.files("cohortlens.plans") / "sql"
+    return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
+
+
+def _raw(name: str) -> str:
+    return (resources.files("cohortlens.plans") / "sql" / f"{name}.sql").read_text()
+
+
+def reference_sql(name: str) -> str:
+    """The expanded SQL text for ``name``."""
+
+    def expand(text: str, depth: int) -> str:
+        if depth > 20:
+            raise ValueError("placeholders nest too deeply")
+        return _PLACEHOLDER.sub(
+            lambda m: f"({expand(_raw(m.group(1)), depth + 1)})", text
+        )
+
+    body = "\n".join(line for line in _raw(name).splitlines() if not line.startswith("--"))
+    return expand(body, 0)

@@ -1,0 +1,3 @@
+-- Analysis table plus the male indicator.
+SELECT *, CASE WHEN gender = 'M' THEN 1 ELSE 0 END AS gender_male
+FROM {{analysis_table}}

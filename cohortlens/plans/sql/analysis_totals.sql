@@ -1,0 +1,5 @@
+-- Final size, incident kidney injuries and exposed stays.
+SELECT CAST(count(*) AS BIGINT) AS n_final,
+       CAST(coalesce(sum(aki), 0) AS BIGINT) AS n_aki,
+       CAST(coalesce(sum(beta_blocker), 0) AS BIGINT) AS n_beta_blocker
+FROM {{analysis_table}}

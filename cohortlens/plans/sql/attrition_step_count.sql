@@ -1,0 +1,4 @@
+-- Stays left after the first three exclusions.
+SELECT 3 AS k, CAST(count(*) AS BIGINT) AS n_remaining
+FROM {{cohort_flags}}
+WHERE excl_icu_lt_24h = false AND excl_missing_creat = false AND excl_egfr_lt_15 = false

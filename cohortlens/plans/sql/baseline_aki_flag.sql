@@ -1,0 +1,7 @@
+-- Kidney injury stage >= 1 staged in the first 24 hours.
+SELECT fs.stay_id,
+       EXISTS (SELECT 1 FROM kdigo_stages k
+               WHERE k.stay_id = fs.stay_id AND k.aki_stage >= 1
+                 AND k.charttime BETWEEN fs.icu_intime AND fs.icu_intime + INTERVAL 24 HOUR)
+         AS aki_baseline
+FROM {{index_icu_stay}} fs

@@ -1,0 +1,33 @@
+-- Covariate table: first-day summaries, comorbidities, treatment flags, eGFR.
+WITH s AS (
+  SELECT stay_id, min(weight_admit) AS weight, min(congestive_heart_failure) AS heart_failure,
+         min(myocardial_infarct) AS ami, min(renal_disease) AS ckd,
+         CAST(min(diabetes_without_cc) + min(diabetes_with_cc) > 0 AS INTEGER) AS diabetes,
+         min(sofa) AS sofa, min(sapsii) AS sapsii, min(charlson_comorbidity_index) AS cci,
+         min(heart_rate_min) AS heart_rate, min(sbp_min) AS systolic, min(dbp_min) AS diastolic,
+         min(resp_rate_min) AS respiratory_rate, min(temperature_min) AS temperature,
+         min(spo2_min) AS spo2, min(creatinine_min) AS creatinine, min(bun_min) AS bun,
+         min(platelets_min) AS platelet, min(wbc_min) AS wbc, min(hemoglobin_min) AS hemoglobin,
+         min(hematocrit_min) AS hematocrit, min(glucose_min) AS glucose,
+         min(calcium_min) AS calcium, min(bicarbonate_min) AS bicarbonate,
+         min(sodium_min) AS sodium, min(potassium_min) AS potassium,
+         min(chloride_min) AS chloride, min(inr_min) AS inr, min(pt_min) AS pt,
+         min(ptt_min) AS ptt, min(urineoutput) AS urine_output_24h
+  FROM first_day_summary GROUP BY stay_id
+)
+SELECT c.stay_id, s.weight, s.heart_failure, s.ami, s.ckd, s.diabetes, h.hypertension,
+       s.sofa, s.sapsii, s.cci, s.heart_rate, s.systolic, s.diastolic, s.respiratory_rate,
+       s.temperature, s.spo2, s.creatinine, s.bun, s.platelet, s.wbc, s.hemoglobin,
+       s.hematocrit, s.glucose, s.calcium, s.bicarbonate, s.sodium, s.potassium, s.chloride,
+       s.inr, s.pt, s.ptt, s.urine_output_24h, v.ventilation, vp.vasopressor,
+       ld.loop_diuretics, na.nephrotoxic_antibiotics, ins.insulin, pi.platelet_infusion,
+       c.egfr_baseline AS egfr
+FROM {{final_cohort}} c
+LEFT JOIN s ON s.stay_id = c.stay_id
+LEFT JOIN {{hypertension_flag}} h ON h.stay_id = c.stay_id
+LEFT JOIN {{ventilation_flag}} v ON v.stay_id = c.stay_id
+LEFT JOIN {{vasopressor_flag}} vp ON vp.stay_id = c.stay_id
+LEFT JOIN {{loop_diuretic_flag}} ld ON ld.stay_id = c.stay_id
+LEFT JOIN {{nephrotoxic_antibiotic_flag}} na ON na.stay_id = c.stay_id
+LEFT JOIN {{insulin_flag}} ins ON ins.stay_id = c.stay_id
+LEFT JOIN {{platelet_infusion_flag}} pi ON pi.stay_id = c.stay_id

@@ -1,0 +1,11 @@
+-- Earliest positive creatinine in the first 24 hours; equal times take the lowest value.
+SELECT fs.stay_id,
+       first(le.valuenum ORDER BY le.charttime, le.valuenum) AS baseline_creat,
+       min(le.charttime) AS charttime
+FROM {{index_icu_stay}} fs
+JOIN labevents le ON le.subject_id = fs.subject_id
+JOIN d_labitems d ON d.itemid = le.itemid
+WHERE lower(d.label) = 'creatinine'
+  AND le.valuenum IS NOT NULL AND le.valuenum > 0
+  AND le.charttime BETWEEN fs.icu_intime AND fs.icu_intime + INTERVAL 24 HOUR
+GROUP BY fs.stay_id

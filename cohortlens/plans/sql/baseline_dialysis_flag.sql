@@ -1,0 +1,7 @@
+-- Active dialysis charted in the first 24 hours.
+SELECT fs.stay_id,
+       EXISTS (SELECT 1 FROM rrt r
+               WHERE r.stay_id = fs.stay_id AND r.dialysis_active = 1
+                 AND r.charttime BETWEEN fs.icu_intime AND fs.icu_intime + INTERVAL 24 HOUR)
+         AS rrt_baseline
+FROM {{index_icu_stay}} fs

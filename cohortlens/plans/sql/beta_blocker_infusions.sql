@@ -1,0 +1,8 @@
+-- Beta-blocker infusions started in each cohort stay's first 24 hours.
+SELECT DISTINCT c.stay_id, lower(d.label) AS drug_name, ie.starttime
+FROM {{final_cohort}} c
+JOIN inputevents ie ON ie.stay_id = c.stay_id
+JOIN d_items d ON d.itemid = ie.itemid
+WHERE ie.starttime BETWEEN c.icu_intime AND c.icu_intime + INTERVAL 24 HOUR
+  AND (lower(d.label) LIKE '%labetalol%' OR lower(d.label) LIKE '%metoprolol%'
+       OR lower(d.label) LIKE '%esmolol%')

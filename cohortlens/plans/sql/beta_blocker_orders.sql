@@ -1,0 +1,7 @@
+-- Beta-blocker orders started in each cohort stay's first 24 hours.
+SELECT DISTINCT c.stay_id, lower(p.drug) AS drug_name, p.starttime
+FROM {{final_cohort}} c
+JOIN prescriptions p ON p.hadm_id = c.hadm_id
+WHERE p.starttime BETWEEN c.icu_intime AND c.icu_intime + INTERVAL 24 HOUR
+  AND (lower(p.drug) LIKE '%labetalol%' OR lower(p.drug) LIKE '%metoprolol%'
+       OR lower(p.drug) LIKE '%esmolol%')

@@ -1,0 +1,5 @@
+-- Diabetes indicator from the two Charlson items, smallest value per stay.
+SELECT stay_id,
+       CAST(min(diabetes_without_cc) + min(diabetes_with_cc) > 0 AS INTEGER) AS diabetes
+FROM first_day_summary
+GROUP BY stay_id

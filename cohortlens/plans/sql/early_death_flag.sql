@@ -1,0 +1,5 @@
+-- Date of death, read as midnight, inside the first 24 hours.
+SELECT stay_id,
+       coalesce(CAST(dod AS TIMESTAMP) BETWEEN icu_intime AND icu_intime + INTERVAL 24 HOUR, false)
+         AS death_24h
+FROM {{index_icu_stay}}

@@ -1,0 +1,10 @@
+-- Population size and overlapping counts per exclusion flag.
+SELECT CAST(count(*) AS BIGINT) AS n_sepsis3_first_stay,
+       CAST(coalesce(count_if(excl_icu_lt_24h), 0) AS BIGINT) AS excl_icu_lt_24h,
+       CAST(coalesce(count_if(excl_missing_creat), 0) AS BIGINT) AS excl_missing_creat,
+       CAST(coalesce(count_if(excl_egfr_lt_15), 0) AS BIGINT) AS excl_egfr_lt_15,
+       CAST(coalesce(count_if(excl_rrt_baseline), 0) AS BIGINT) AS excl_rrt_baseline,
+       CAST(coalesce(count_if(excl_aki_baseline), 0) AS BIGINT) AS excl_aki_baseline,
+       CAST(coalesce(count_if(excl_death_24h), 0) AS BIGINT) AS excl_death_24h,
+       CAST(coalesce(count_if(excl_no_aki_measurement), 0) AS BIGINT) AS excl_no_aki_measurement
+FROM {{cohort_flags}}

@@ -1,0 +1,7 @@
+-- Flagged stays with every exclusion flag FALSE.
+SELECT subject_id, hadm_id, stay_id, gender, admission_age, race, icu_intime, icu_outtime,
+       los_icu, hospital_expire_flag, sofa_at_sepsis_onset, baseline_creat, egfr_baseline
+FROM {{cohort_flags}}
+WHERE excl_icu_lt_24h = false AND excl_missing_creat = false AND excl_egfr_lt_15 = false
+  AND excl_rrt_baseline = false AND excl_aki_baseline = false AND excl_death_24h = false
+  AND excl_no_aki_measurement = false

@@ -1,0 +1,8 @@
+-- Any kidney staging row after hour 24 up to ICU discharge.
+SELECT fs.stay_id,
+       EXISTS (SELECT 1 FROM kdigo_stages k
+               WHERE k.stay_id = fs.stay_id
+                 AND k.charttime > fs.icu_intime + INTERVAL 24 HOUR
+                 AND k.charttime <= fs.icu_outtime)
+         AS aki_measurable
+FROM {{index_icu_stay}} fs

@@ -1,0 +1,9 @@
+-- Funnel's last step against the cohort and analysis row counts.
+WITH n AS (
+  SELECT (SELECT n_remaining FROM ({{attrition_funnel}}) WHERE step = 7) AS funnel_final,
+         (SELECT CAST(count(*) AS BIGINT) FROM {{final_cohort}}) AS cohort_rows,
+         (SELECT CAST(count(*) AS BIGINT) FROM {{analysis_table}}) AS analysis_rows
+)
+SELECT funnel_final, cohort_rows, analysis_rows,
+       funnel_final = cohort_rows AND cohort_rows = analysis_rows AS consistent
+FROM n

@@ -1,0 +1,5 @@
+-- Hypertension diagnosis code prefix on the stay's admission; NULL without diagnoses.
+SELECT c.stay_id,
+       (SELECT CAST(max(CASE WHEN regexp_matches(d.icd_code, '^(40[1-5]|I1[0-5])') THEN 1 ELSE 0 END) AS INTEGER)
+        FROM diagnoses_icd d WHERE d.hadm_id = c.hadm_id) AS hypertension
+FROM {{final_cohort}} c

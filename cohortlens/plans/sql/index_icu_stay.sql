@@ -1,0 +1,5 @@
+-- Adult first ICU stays of first hospital admissions.
+SELECT subject_id, hadm_id, stay_id, gender, admission_age, admittime, dischtime,
+       icu_intime, icu_outtime, los_icu, hospital_expire_flag, dod, race
+FROM icustay_detail
+WHERE first_icu_stay AND first_hosp_stay AND admission_age >= 18

@@ -1,0 +1,9 @@
+-- Kidney-toxic antibiotic order started in the first 24 hours.
+SELECT c.stay_id,
+       CAST(EXISTS (SELECT 1 FROM prescriptions p
+                    WHERE p.hadm_id = c.hadm_id
+                      AND p.starttime BETWEEN c.icu_intime AND c.icu_intime + INTERVAL 24 HOUR
+                      AND (lower(p.drug) LIKE '%vancomycin%' OR lower(p.drug) LIKE '%gentamicin%'
+                           OR lower(p.drug) LIKE '%tobramycin%' OR lower(p.drug) LIKE '%amikacin%'))
+            AS INTEGER) AS nephrotoxic_antibiotics
+FROM {{final_cohort}} c

@@ -1,0 +1,7 @@
+-- Platelet product infusion started in the first 24 hours.
+SELECT c.stay_id,
+       CAST(EXISTS (SELECT 1 FROM inputevents ie JOIN d_items d ON d.itemid = ie.itemid
+                    WHERE ie.stay_id = c.stay_id
+                      AND ie.starttime BETWEEN c.icu_intime AND c.icu_intime + INTERVAL 24 HOUR
+                      AND lower(d.label) LIKE '%platelet%') AS INTEGER) AS platelet_infusion
+FROM {{final_cohort}} c

@@ -1,0 +1,4 @@
+-- Stays meeting the sepsis definition with SOFA at onset.
+SELECT subject_id, stay_id, sofa_time, sofa_score AS sofa_at_sepsis_onset
+FROM sepsis3
+WHERE sepsis3

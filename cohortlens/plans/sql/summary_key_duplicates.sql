@@ -1,0 +1,8 @@
+-- Stays occurring more than once in the per-stay source tables.
+SELECT 'icustay_detail' AS table_name, stay_id, CAST(count(*) AS BIGINT) AS n_rows
+FROM icustay_detail GROUP BY stay_id HAVING count(*) > 1
+UNION ALL
+SELECT 'sepsis3', stay_id, CAST(count(*) AS BIGINT) FROM sepsis3 GROUP BY stay_id HAVING count(*) > 1
+UNION ALL
+SELECT 'first_day_summary', stay_id, CAST(count(*) AS BIGINT)
+FROM first_day_summary GROUP BY stay_id HAVING count(*) > 1

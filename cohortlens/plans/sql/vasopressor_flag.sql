@@ -1,0 +1,9 @@
+-- Vasopressor infusion started in the first 24 hours.
+SELECT c.stay_id,
+       CAST(EXISTS (SELECT 1 FROM inputevents ie JOIN d_items d ON d.itemid = ie.itemid
+                    WHERE ie.stay_id = c.stay_id
+                      AND ie.starttime BETWEEN c.icu_intime AND c.icu_intime + INTERVAL 24 HOUR
+                      AND (lower(d.label) LIKE '%norepinephrine%' OR lower(d.label) LIKE '%epinephrine%'
+                           OR lower(d.label) LIKE '%dopamine%' OR lower(d.label) LIKE '%phenylephrine%'
+                           OR lower(d.label) LIKE '%vasopressin%')) AS INTEGER) AS vasopressor
+FROM {{final_cohort}} c

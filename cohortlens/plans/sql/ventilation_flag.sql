@@ -1,0 +1,6 @@
+-- Invasive ventilation started at or before hour 24, however early.
+SELECT c.stay_id,
+       CAST(EXISTS (SELECT 1 FROM ventilation v
+                    WHERE v.stay_id = c.stay_id AND v.ventilation_status = 'InvasiveVent'
+                      AND v.starttime <= c.icu_intime + INTERVAL 24 HOUR) AS INTEGER) AS ventilation
+FROM {{final_cohort}} c
