@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job of the library relies on.  Adaptive execution re-plans
@@ -71,16 +72,23 @@ def require_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+    """Compute ``df`` once and return a DataFrame that reads the stored rows.
 
     Used where one intermediate result feeds many branches (the cohort feeds
-    every exposure, outcome and covariate join) or many passes (model fits):
-    the rows are computed exactly once, later plans start from a short
-    lineage, and a lost executor costs a re-read instead of a recompute.
-    Unlike ``checkpoint()`` this never evaluates the plan twice.
+    every exposure, outcome and covariate join) or many passes (model fits).
+    With a shared checkpoint folder the rows are written there as Parquet and
+    read back: later plans start from a short lineage and a lost executor
+    costs a re-read, not a recompute.  Unlike ``checkpoint()`` this never
+    evaluates the plan twice.  Without a checkpoint folder the rows are
+    cached on the executors instead.
     """
     spark = df.sparkSession
-    root = require_checkpoint_dir(spark).rstrip("/")
-    path = f"{root}/materialized/{label}-{uuid.uuid4().hex}"
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+        cached.count()
+        return cached
+    path = f"{root.rstrip('/')}/materialized/{label}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)

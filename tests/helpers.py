@@ -1,0 +1,56 @@
+"""Comparison helpers shared by the tests."""
+
+import datetime
+import math
+
+import duckdb
+import pandas as pd
+
+STUDY_TABLES = [
+    "icustay_detail", "sepsis3", "labevents", "d_labitems", "rrt", "kdigo_stages", "prescriptions",
+    "inputevents", "d_items", "diagnoses_icd", "ventilation", "first_day_summary",
+]
+
+
+def duckdb_with_views(folder: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in STUDY_TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return con
+
+
+def normalise(df: pd.DataFrame, keys=None) -> pd.DataFrame:
+    df = df.copy()
+    for c in df.columns:
+        if pd.api.types.is_datetime64_any_dtype(df[c]):
+            df[c] = pd.to_datetime(df[c]).dt.tz_localize(None) if getattr(df[c].dt, "tz", None) else df[c]
+            df[c] = df[c].astype("datetime64[us]")
+    cols = keys or list(df.columns)
+    return df.sort_values(cols, na_position="last").reset_index(drop=True)
+
+
+def assert_frames_equal(got: pd.DataFrame, want: pd.DataFrame, keys=None, rel=1e-9):
+    assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
+    assert len(got) == len(want), (len(got), len(want))
+    g, w = normalise(got, keys), normalise(want, keys)
+    for c in g.columns:
+        for i, (a, b) in enumerate(zip(g[c].tolist(), w[c].tolist())):
+            if _missing(a) and _missing(b):
+                continue
+            if isinstance(a, float) or isinstance(b, float):
+                assert not _missing(a) and not _missing(b), (c, i, a, b)
+                assert math.isclose(float(a), float(b), rel_tol=rel, abs_tol=1e-12), (c, i, a, b)
+            elif isinstance(a, (datetime.date, pd.Timestamp)) or isinstance(b, (datetime.date, pd.Timestamp)):
+                assert pd.Timestamp(a) == pd.Timestamp(b), (c, i, a, b)
+            else:
+                assert a == b, (c, i, a, b)
+
+
+def _missing(v) -> bool:
+    if v is None or v is pd.NaT:
+        return True
+    try:
+        return bool(pd.isna(v))
+    except (TypeError, ValueError):
+        return False

@@ -1,0 +1,22 @@
+"""Every query with reference SQL returns the same rows in Spark and in DuckDB."""
+
+import pytest
+
+from cohortlens.plans import jobs
+from cohortlens.plans.reference_sql import available, reference_sql
+from tests.conftest import data_root
+from tests.helpers import assert_frames_equal, duckdb_with_views
+
+NAMES = available()
+FOLDERS = ["sf0.01", "odd"]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("name", NAMES)
+def test_query_matches_reference_sql(spark, name, folder):
+    path = f"{data_root()}/{folder}"
+    job = getattr(jobs, name)
+    got = job(spark, path).toPandas()
+    want = duckdb_with_views(path).execute(reference_sql(name)).df()
+    want = want[[c for c in got.columns]] if set(got.columns) == set(want.columns) else want
+    assert_frames_equal(got, want)
