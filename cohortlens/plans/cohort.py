@@ -204,15 +204,18 @@ def early_death_flag(units: DataFrame) -> DataFrame:
     return units.select("stay_id", early_death_expr().alias("death_24h"))
 
 
-def cohort_flags(src: SourceTables) -> DataFrame:
+def cohort_flags(src: SourceTables, only_stays: DataFrame | None = None) -> DataFrame:
     """The flagged study population (one row per adult septic index stay).
 
     Attributes come from the stay, SOFA at onset from the sepsis row, and the
     seven exclusion flags from baseline creatinine, dialysis, kidney staging
     and death.  A flag may be NULL where its input is missing (stay still
-    open, no eGFR); it is never coalesced.
+    open, no eGFR); it is never coalesced.  ``only_stays`` (a stay_id
+    column) restricts the work to those stays, for incremental refreshes.
     """
     stays = index_icu_stay(src["icustay_detail"])
+    if only_stays is not None:
+        stays = stays.join(only_stays.select("stay_id").distinct(), "stay_id", "left_semi")
     sepsis = sepsis_population(src["sepsis3"]).select("stay_id", "sofa_at_sepsis_onset")
     population = stays.join(sepsis, "stay_id", "inner")
 
