@@ -46,11 +46,13 @@ def odds_ratio_columns(a: Column, b: Column, c: Column, d: Column) -> dict[str,
     """
     ok = (a > 0) & (b > 0) & (c > 0) & (d > 0)
     a, b, c, d = (x.cast("double") for x in (a, b, c, d))
-    log_or = F.log((a * d) / (b * c))
-    se = F.sqrt(F.lit(1.0) / a + F.lit(1.0) / b + F.lit(1.0) / c + F.lit(1.0) / d)
+    one = F.lit(1.0)
+    # try_divide: a zero cell gives NULL instead of an ANSI division error.
+    log_or = F.log(F.try_divide(a * d, b * c))
+    se = F.sqrt(F.try_divide(one, a) + F.try_divide(one, b) + F.try_divide(one, c) + F.try_divide(one, d))
     return {
         "odds_ratio": F.when(ok, F.exp(log_or)),
         "ci_low": F.when(ok, F.exp(log_or - F.lit(Z_975) * se)),
         "ci_high": F.when(ok, F.exp(log_or + F.lit(Z_975) * se)),
-        "p_value": F.when(ok, normal_two_sided_p(F.abs(log_or) / se)),
+        "p_value": F.when(ok, normal_two_sided_p(F.try_divide(F.abs(log_or), se))),
     }

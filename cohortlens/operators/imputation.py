@@ -1,19 +1,24 @@
 """Chained random-forest imputation of missing covariates with MLlib.
 
-Start from column means, then visit the incomplete columns from least to
-most missing.  For each, a random forest is trained on the rows where that
-column was observed (predictors: the other imputed columns at their current
-values) and predicts only its missing cells; observed cells never change.
+Start from column means.  In each round, one random forest per incomplete
+column is trained on the rows where that column was observed, with the other
+columns (at their values from the previous round) as predictors, and it
+predicts only that column's missing cells; observed cells never change.
 Rounds repeat until the largest row-wise total change of the imputed cells
 falls below ``tol`` times the largest observed magnitude, or ``max_rounds``.
 
-Training and prediction are MLlib jobs over the distributed frame; each
-round ends with a materialised (written) frame so lineage does not grow with the
-number of rounds and a lost executor recomputes one round at most.
+The forests of one round are independent, so they are trained concurrently
+(one MLlib job stream per column from a small thread pool): forest training
+on a study-sized frame is bound by job latency, not by data, and concurrent
+jobs keep the executors busy.  All predictions of a round are applied in one
+pass and the round ends with a materialised (written) frame, so lineage does
+not grow with the number of rounds and a lost executor costs one round at
+most.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.ml.feature import VectorAssembler
@@ -33,6 +38,7 @@ def impute_random_forest(
     seed: int = 42,
     max_depth: int = 12,
     tol: float = 1e-3,
+    parallel_fits: int = 8,
 ) -> tuple[DataFrame, dict]:
     """Return the frame with ``variables`` imputed (as doubles) and a run summary."""
     obs = {v: f"_obs_{v}" for v in variables}
@@ -57,27 +63,35 @@ def impute_random_forest(
     if not order:
         return current.drop(*obs.values()), summary
 
+    def train(target: str, frame: DataFrame):
+        predictors = [v for v in variables if v != target]
+        assembler = VectorAssembler(inputCols=predictors, outputCol=f"_f_{target}", handleInvalid="keep")
+        forest = RandomForestRegressor(
+            featuresCol=f"_f_{target}",
+            labelCol=target,
+            predictionCol=f"_p_{target}",
+            numTrees=num_trees,
+            maxDepth=max_depth,
+            featureSubsetStrategy="all",
+            seed=seed,
+        )
+        return target, assembler, forest.fit(assembler.transform(frame.filter(F.col(obs[target]))))
+
     for rnd in range(1, max_rounds + 1):
         previous = current.select(id_col, *[F.col(v).alias(f"_prev_{v}") for v in order])
+        with ThreadPoolExecutor(max_workers=max(1, min(parallel_fits, len(order)))) as pool:
+            fitted = list(pool.map(lambda t: train(t, current), order))
         nxt = current
-        for target in order:
-            predictors = [v for v in variables if v != target]
-            assembler = VectorAssembler(inputCols=predictors, outputCol="_features", handleInvalid="keep")
-            train = assembler.transform(nxt.filter(F.col(obs[target])))
-            forest = RandomForestRegressor(
-                featuresCol="_features",
-                labelCol=target,
-                predictionCol="_pred",
-                numTrees=num_trees,
-                maxDepth=max_depth,
-                featureSubsetStrategy="all",
-                seed=seed,
-            )
-            model = forest.fit(train)
-            scored = model.transform(assembler.transform(nxt))
-            nxt = scored.withColumn(
-                target, F.when(F.col(obs[target]), F.col(target)).otherwise(F.col("_pred"))
-            ).drop("_features", "_pred")
+        for target, assembler, model in fitted:
+            nxt = model.transform(assembler.transform(nxt)).drop(f"_f_{target}")
+        nxt = nxt.select(
+            *[
+                F.when(F.col(obs[c]), F.col(c)).otherwise(F.col(f"_p_{c}")).alias(c)
+                if c in order
+                else F.col(c)
+                for c in current.columns
+            ]
+        )
         nxt = materialize(nxt, f"impute_round{rnd}")
         change_expr = reduce(
             lambda a, b: a + b, [F.abs(F.col(v) - F.col(f"_prev_{v}")) for v in order]
