@@ -286,6 +286,15 @@ def balance_table(spark: SparkSession, folder: str) -> DataFrame:
     return S.balance_table(_study(spark, folder).filled)
 
 
+def baseline_characteristics(spark: SparkSession, folder: str) -> DataFrame:
+    """Covariates by exposure arm (mean and SD, or count and percent) with the SMD.
+
+    Computed on the analysis frame as observed (before any filling), the
+    descriptive table a study reports first.
+    """
+    return S.baseline_characteristics(_study(spark, folder).frame)
+
+
 def balance_before_after(spark: SparkSession, folder: str) -> DataFrame:
     st = _study(spark, folder)
     return S.balance_before_after(st.filled, st.matched_frame)

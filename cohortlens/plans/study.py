@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.operators.imputation import impute_random_forest
-from cohortlens.operators.logistic import LogitFit
+from cohortlens.operators.logistic import LogitFit, ModelFitError
 from cohortlens.operators.matching import DEFAULT_CALIPER
 from cohortlens.plans import analysis as A
 from cohortlens.plans import cohort as C
@@ -87,9 +87,16 @@ class Study:
         return cls._instances[key]
 
     def _m(self, key, fn):
+        """Compute once; a failure (e.g. a model without an estimate) is remembered too."""
         if key not in self._memo:
-            self._memo[key] = fn()
-        return self._memo[key]
+            try:
+                self._memo[key] = fn()
+            except ModelFitError as exc:
+                self._memo[key] = exc
+        value = self._memo[key]
+        if isinstance(value, ModelFitError):
+            raise value
+        return value
 
     # ----- relational stages (lazy) -------------------------------------------
     @property

@@ -45,22 +45,18 @@ def fingerprint(*parts) -> str:
 def files_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """Digest of the files under ``paths`` (name, size, modification time).
 
-    The listing is a distributed metadata scan; file contents are not read.
+    The listing is a distributed metadata scan (file contents are not read)
+    reduced to a few order-independent numbers: an XOR of per-file hashes,
+    the file count, total size and latest modification time.
     """
-    listing = (
-        spark.read.format("binaryFile")
-        .load(paths)
-        .select("path", "length", "modificationTime")
-        .agg(
-            F.sort_array(
-                F.collect_list(
-                    F.concat_ws("|", "path", F.col("length").cast("string"),
-                                F.col("modificationTime").cast("string"))
-                )
-            ).alias("files")
-        )
-    )
-    return fingerprint(listing.first()["files"])
+    files = spark.read.format("binaryFile").load(paths).select("path", "length", "modificationTime")
+    row = files.agg(
+        F.bit_xor(F.xxhash64("path", "length", "modificationTime")).alias("h"),
+        F.count(F.lit(1)).alias("n"),
+        F.sum("length").alias("bytes"),
+        F.max("modificationTime").cast("string").alias("latest"),
+    ).first()
+    return fingerprint(row["h"], row["n"], row["bytes"], row["latest"])
 
 
 class StageStore:
@@ -75,19 +71,20 @@ class StageStore:
         return f"{self.root}/_commits"
 
     def commits(self) -> dict[str, Commit]:
-        """Latest commit per stage."""
+        """Latest commit per stage (one row per stage reaches the Spark driver)."""
         try:
             log = self.spark.read.schema(COMMIT_SCHEMA).json(self.log_path)
-            rows = log.collect()
+            rows = (
+                log.groupBy("stage")
+                .agg(F.max(F.struct("committed_ms", "version", "fingerprint")).alias("c"))
+                .collect()
+            )
         except AnalysisException:
             return {}
-        latest: dict[str, Commit] = {}
-        for r in rows:
-            c = Commit(r["stage"], r["version"], r["fingerprint"], r["committed_ms"])
-            prev = latest.get(c.stage)
-            if prev is None or (c.committed_ms, c.version) > (prev.committed_ms, prev.version):
-                latest[c.stage] = c
-        return latest
+        return {
+            r["stage"]: Commit(r["stage"], r["c"]["version"], r["c"]["fingerprint"], r["c"]["committed_ms"])
+            for r in rows
+        }
 
     def version_path(self, stage: str, version: str) -> str:
         return f"{self.root}/{stage}/v={version}"
