@@ -18,6 +18,7 @@ most.
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -36,9 +37,10 @@ def impute_random_forest(
     num_trees: int = 100,
     max_rounds: int = 10,
     seed: int = 42,
-    max_depth: int = 12,
+    max_depth: int = 8,
     tol: float = 1e-3,
     parallel_fits: int = 8,
+    rows_per_partition: int = 200_000,
 ) -> tuple[DataFrame, dict]:
     """Return the frame with ``variables`` imputed (as doubles) and a run summary."""
     obs = {v: f"_obs_{v}" for v in variables}
@@ -49,6 +51,7 @@ def impute_random_forest(
         *[F.avg(v).alias(f"m_{v}") for v in variables],
         *[F.count_if(~F.col(obs[v])).alias(f"x_{v}") for v in variables],
         F.max(F.greatest(*[F.abs(F.col(v)) for v in variables])).alias("scale"),
+        F.count(F.lit(1)).alias("rows"),
     ).first()
     means = {v: stats[f"m_{v}"] for v in variables}
     missing = {v: stats[f"x_{v}"] for v in variables}
@@ -59,7 +62,11 @@ def impute_random_forest(
     current = base.withColumns(
         {v: F.coalesce(F.col(v), F.lit(means[v])) for v in variables if means[v] is not None}
     )
-    current = materialize(current, "impute_start")
+    # Forest training is latency-bound on study-sized frames: keep few, full
+    # partitions so each training job runs few tasks and concurrent fits
+    # share the executors instead of queueing many tiny tasks.
+    parts = max(1, math.ceil((stats["rows"] or 0) / rows_per_partition))
+    current = materialize(current.coalesce(parts), "impute_start")
     if not order:
         return current.drop(*obs.values()), summary
 
@@ -92,7 +99,7 @@ def impute_random_forest(
                 for c in current.columns
             ]
         )
-        nxt = materialize(nxt, f"impute_round{rnd}")
+        nxt = materialize(nxt.coalesce(parts), f"impute_round{rnd}")
         change_expr = reduce(
             lambda a, b: a + b, [F.abs(F.col(v) - F.col(f"_prev_{v}")) for v in order]
         )

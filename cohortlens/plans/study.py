@@ -10,6 +10,7 @@ be lost.  Stage tables are stored through :class:`StageStore`, all-or-nothing.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +47,8 @@ STAGE_UPSTREAM = {
     "covariates": ["cohort"],
     "analysis_table": ["cohort", "exposure", "outcome", "covariates"],
 }
+LOG = logging.getLogger("cohortlens.study")
+
 # Version of the stage definitions; part of every stage fingerprint.
 STAGE_LOGIC_VERSION = "1"
 
@@ -248,6 +251,8 @@ class Study:
         stored: dict[str, DataFrame] = {}
         built, reused = [], []
         for stage in STAGES:
+            if stage == "covariates":
+                self._report_duplicate_keys()
             fp = self._stage_fp(stage, fps)
             fps[stage] = fp
             commit = commits.get(stage)
@@ -260,14 +265,29 @@ class Study:
             if until == stage:
                 break
         table = stored.get("analysis_table")
+        counts = C.exclusion_counts(stored["cohort_raw"])
+        totals = A.analysis_totals(table) if table is not None else None
+        LOG.info("exclusion counts: %s", counts.first().asDict())
+        if totals is not None:
+            LOG.info("analysis totals: %s", totals.first().asDict())
         return BuildResult(
             analysis_table=table,
-            exclusion_counts=C.exclusion_counts(stored["cohort_raw"]),
-            analysis_totals=A.analysis_totals(table) if table is not None else None,
+            exclusion_counts=counts,
+            analysis_totals=totals,
             built=built,
             reused=reused,
         )
 
+    def _report_duplicate_keys(self) -> None:
+        """Warn when a per-stay source holds a stay twice (its left join would repeat the stay)."""
+        dups = A.summary_key_duplicates(
+            {t: self.src[t] for t in ("icustay_detail", "sepsis3", "first_day_summary")}
+        )
+        per_table = dups.groupBy("table_name").count().collect()
+        for r in per_table:
+            LOG.warning("%s holds %d stays more than once; their rows are reduced per stay",
+                        r["table_name"], r["count"])
+
     def store_stage(self, stage: str, df: DataFrame) -> DataFrame:
         """Store one stage on its own (replacing an earlier version) and return it."""
         return self.store.write(stage, df, "")
