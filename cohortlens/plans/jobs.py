@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.operators.logistic import ModelFitError
 from cohortlens.operators.medians import approx_medians_of, medians_of
 from cohortlens.plans import analysis as A
 from cohortlens.plans import cohort as C
@@ -392,26 +393,43 @@ def study_report(spark: SparkSession, folder: str) -> DataFrame:
     Order: missingness, balance before and after matching, match summary,
     crude estimates before and after matching, stepwise selection, the
     adjusted estimate, subgroups, exposure types and the sensitivity arms.
+    A section whose model has no estimate (separated or collinear data) is
+    reported as one row with measure 'failed' and the reason as its item,
+    and the remaining sections are still produced.
     """
     st = _study(spark, folder)
     est_cols = ["n", "odds_ratio", "ci_low", "ci_high", "p_value"]
-    selected = stepwise_selection(spark, folder)
-    parts = [
-        _long("missingness", S.missingness_report(st.frame), "variable", ["pct_missing"]),
-        _long("balance", S.balance_before_after(st.filled, st.matched_frame), "variable",
-              ["smd_before", "smd_after"]),
-        _long("match_summary", S.match_summary(st.matched, st.scored), None,
-              ["n_pairs", "n_treated", "n_control", "n_treated_unmatched"]),
-        _long("crude_before_matching", S.crude_odds_ratio(st.frame), None, est_cols),
-        _long("crude_after_matching", S.crude_odds_ratio_matched(st.matched_frame), None, est_cols),
-        _long("stepwise_selection", selected, "variable", ["entry_order"]),
-        _long("adjusted_after_matching", S.adjusted_odds_ratio(st.matched_frame, st.selected), None, est_cols),
-        _long("subgroups", S.subgroup_analysis(st.matched_frame), "subgroup", est_cols),
-        _long("exposure_types", S.exposure_type_counts(st.matched_frame), "bb_type", ["n"]),
-        _long("sensitivity", sensitivity_analysis(spark, folder), "analysis", est_cols),
+    sections = [
+        ("missingness", lambda: _long("missingness", S.missingness_report(st.frame), "variable",
+                                      ["pct_missing"])),
+        ("balance", lambda: _long("balance", S.balance_before_after(st.filled, st.matched_frame),
+                                  "variable", ["smd_before", "smd_after"])),
+        ("match_summary", lambda: _long("match_summary", S.match_summary(st.matched, st.scored), None,
+                                        ["n_pairs", "n_treated", "n_control", "n_treated_unmatched"])),
+        ("crude_before_matching", lambda: _long("crude_before_matching", S.crude_odds_ratio(st.frame),
+                                                None, est_cols)),
+        ("crude_after_matching", lambda: _long("crude_after_matching",
+                                               S.crude_odds_ratio_matched(st.matched_frame), None, est_cols)),
+        ("stepwise_selection", lambda: _long("stepwise_selection", stepwise_selection(spark, folder),
+                                             "variable", ["entry_order"])),
+        ("adjusted_after_matching", lambda: _long("adjusted_after_matching",
+                                                  S.adjusted_odds_ratio(st.matched_frame, st.selected),
+                                                  None, est_cols)),
+        ("subgroups", lambda: _long("subgroups", S.subgroup_analysis(st.matched_frame), "subgroup",
+                                    est_cols)),
+        ("exposure_types", lambda: _long("exposure_types", S.exposure_type_counts(st.matched_frame),
+                                         "bb_type", ["n"])),
+        ("sensitivity", lambda: _long("sensitivity", sensitivity_analysis(spark, folder), "analysis",
+                                      est_cols)),
     ]
-    ordered = [p.withColumn("_part", F.lit(i)) for i, p in enumerate(parts)]
-    union = reduce(DataFrame.unionByName, ordered)
+    parts = []
+    for i, (name, build) in enumerate(sections):
+        try:
+            part = build()
+        except (ModelFitError, ValueError) as exc:
+            part = spark.createDataFrame([(name, str(exc), "failed", None)], REPORT_SCHEMA)
+        parts.append(part.withColumn("_part", F.lit(i)))
+    union = reduce(DataFrame.unionByName, parts)
     return union.withColumn("_row", F.monotonically_increasing_id()).orderBy("_part", "_row").drop(
         "_part", "_row"
     )
