@@ -1,4 +1,7 @@
-"""A patient holding a third of all events: results stay exact when joins split it."""
+"""A patient holding a third of all events: results stay exact when joins split it.
+
+The stays and lab values are made up for the test.
+"""
 
 import datetime as dt
 
