@@ -225,3 +225,21 @@ def test_subgroup_with_one_arm_has_no_row(spark):
     assert "Female" not in got
     assert got["No comorbidities"] == 14
     assert math.isclose(got["SAPSII >= median"], 14)
+
+
+def test_cabg_flag_from_procedure_titles(spark):
+    cohort = stays(spark, [(1, 10, 100, "M", 60.0, T0, T0, 90.0), (2, 20, 200, "F", 60.0, T0, T0, 90.0),
+                           (3, 30, 300, "F", 60.0, T0, T0, 90.0)])
+    procedures = spark.createDataFrame(
+        [(10, "3611", 9), (20, "3611", 10), (30, "0210093", 10)],
+        "hadm_id bigint, icd_code string, icd_version int",
+    )
+    # Made-up dictionary rows: the same code means different things in each version.
+    titles = spark.createDataFrame(
+        [("3611", 9, "(Aorto)coronary bypass of one coronary artery"),
+         ("3611", 10, "Something else"),
+         ("0210093", 10, "Bypass Coronary Artery, One Artery ... (Coronary Artery Bypass)")],
+        "icd_code string, icd_version int, long_title string",
+    )
+    got = {r.stay_id: r.cabg for r in V.cabg_flag(cohort, procedures, titles).collect()}
+    assert got == {100: 0, 200: 0, 300: 1}
