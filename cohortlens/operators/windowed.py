@@ -18,7 +18,7 @@ unit.  The operators below express that shape once:
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,7 +53,7 @@ def select_dictionary(
     ).dropDuplicates([key])
     keys = [r[0] for r in chosen.select(key).limit(max_keys + 1).collect()]
     if len(keys) <= max_keys:
-        narrowed = events.filter(F.col(key).isin(keys)) if keys else events.limit(0)
+        narrowed = events.filter(F.col(key).isin(keys)) if keys else events.filter(F.lit(False))
         if not attach:
             return narrowed
         return narrowed.join(F.broadcast(chosen), key, "inner")

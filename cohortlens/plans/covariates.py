@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.text import contains_any, starts_with_any
 from cohortlens.functions.timewin import BASELINE, UP_TO_BASELINE_END
-from cohortlens.operators.windowed import attach_to_units, select_dictionary, window_flags
+from cohortlens.operators.windowed import select_dictionary, window_flags
 from cohortlens.sources.tables import SourceTables
 
 # Drug-name terms (lower-case substrings) of the order-based flags.

@@ -55,7 +55,7 @@ def fold_outcome(store: StageStore, cohort: DataFrame, kdigo_batch: DataFrame,
     """
     current = store.read(stage)
     if current is None:
-        empty = cohort.select("stay_id").limit(0).select(
+        empty = cohort.select("stay_id").filter(F.lit(False)).select(
             "stay_id",
             F.lit(None).cast("timestamp_ntz").alias("first_aki_time"),
             F.lit(None).cast("int").alias("max_aki_stage"),
@@ -117,7 +117,7 @@ def fold_exposure(store: StageStore, cohort: DataFrame, orders_batch: DataFrame
     """
     current = store.read(stage)
     if current is None:
-        none = cohort.select("stay_id").limit(0).select(
+        none = cohort.select("stay_id").filter(F.lit(False)).select(
             "stay_id", F.lit(None).cast("string").alias("drug_name")
         )
         current = store.write(stage, E.exposure_from_names(cohort, none))
