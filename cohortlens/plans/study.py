@@ -24,7 +24,7 @@ from cohortlens.plans import covariates as V
 from cohortlens.plans import exposure as E
 from cohortlens.plans import outcome as O
 from cohortlens.plans import statistics as S
-from cohortlens.session import materialize, require_checkpoint_dir
+from cohortlens.session import materialize
 from cohortlens.sources.stages import StageStore, files_fingerprint, fingerprint
 from cohortlens.sources.tables import COHORT_SOURCES, REQUIRED_COLUMNS, SourceTables
 
@@ -54,8 +54,16 @@ STAGE_LOGIC_VERSION = "1"
 
 
 def default_store_root(spark: SparkSession, folder: str) -> str:
-    """Stage folder for one set of inputs, under the session's shared checkpoint folder."""
-    return f"{require_checkpoint_dir(spark).rstrip('/')}/study-stages/{fingerprint(folder)[:16]}"
+    """Stage folder for one set of inputs.
+
+    Under the session's shared checkpoint folder when one is configured,
+    otherwise under the session's table warehouse, the place Spark keeps
+    managed tables.
+    """
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.conf.get("spark.sql.warehouse.dir")
+    return f"{root.rstrip('/')}/study-stages/{fingerprint(folder)[:16]}"
 
 
 @dataclass
