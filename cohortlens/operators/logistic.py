@@ -92,6 +92,7 @@ class _ModelState:
     n: int = 0
     scale: np.ndarray | None = field(default=None, repr=False)
     flat: int = 0
+    runaway: int = 0
 
 
 def _stats_pass(
@@ -224,8 +225,11 @@ def fit_logistic_many(
             s.iterations += 1
             # A coefficient whose effect spans more than this many logits over one
             # standard deviation of its covariate means the data are separated.
+            # A single overshooting step is tolerated; three in a row are not.
             spread = np.abs(s.beta[1:]) * _covariate_sd(hess, n)
-            if np.any(spread > max_linear_predictor) or abs(s.beta[0]) > 1e3:
+            runaway = np.any(spread > max_linear_predictor) or abs(s.beta[0]) > 1e3
+            s.runaway = s.runaway + 1 if runaway else 0
+            if s.runaway >= 3:
                 s.done, s.error = True, "coefficients diverge: the data are separated"
 
     results: list[LogitFit | ModelFitError] = []
