@@ -265,10 +265,12 @@ class Study:
             fps[stage] = fp
             commit = commits.get(stage)
             if resume and commit is not None and commit.fingerprint == fp:
-                stored[stage] = self.spark.read.parquet(store.version_path(stage, commit.version))
+                stored[stage] = store.open(commit)
                 reused.append(stage)
             else:
-                stored[stage] = store.write(stage, self._stage_query(stage, stored), fp)
+                # Every stage holds one row per stay: bucketing on stay_id lets the
+                # analysis table join the stored stages without shuffling them.
+                stored[stage] = store.write(stage, self._stage_query(stage, stored), fp, bucket_by="stay_id")
                 built.append(stage)
             if until == stage:
                 break

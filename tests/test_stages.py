@@ -47,3 +47,22 @@ def test_resume_after_interruption_equals_full_build(spark, scratch_dir):
 def test_build_stops_on_missing_source(spark, scratch_dir):
     with pytest.raises(SourceError):
         Study(spark, f"{scratch_dir}/no-such-folder", store_root=f"{scratch_dir}/x").build()
+
+
+def test_stored_stages_join_without_shuffles(spark, scratch_dir):
+    from cohortlens.plans import analysis as A
+
+    root = f"{scratch_dir}/bucketed"
+    Study(spark, f"{data_root()}/sf0.001", store_root=root).build()
+    store = StageStore(spark, root)
+    parts = {k: store.read(k) for k in ("cohort", "exposure", "outcome", "covariates")}
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        table = A.analysis_table(parts["cohort"], parts["exposure"], parts["outcome"], parts["covariates"])
+        text = table._jdf.queryExecution().executedPlan().toString()
+        assert "Bucketed: true" in text
+        assert "Exchange" not in text
+        assert table.count() == parts["cohort"].count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
