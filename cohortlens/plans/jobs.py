@@ -283,6 +283,12 @@ def match_summary(spark: SparkSession, folder: str) -> DataFrame:
     return S.match_summary(st.matched, st.scored)
 
 
+def match_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
+    """Unmatched exposed stays by reason (beyond the caliper, lost to a closer claimant) and pair distances."""
+    st = _study(spark, folder)
+    return S.match_diagnostics(st.nearest, st.matched, st.scored, st.caliper)
+
+
 def balance_table(spark: SparkSession, folder: str) -> DataFrame:
     return S.balance_table(_study(spark, folder).filled)
 

@@ -243,3 +243,17 @@ def test_cabg_flag_from_procedure_titles(spark):
     )
     got = {r.stay_id: r.cabg for r in V.cabg_flag(cohort, procedures, titles).collect()}
     assert got == {100: 0, 200: 0, 300: 1}
+
+
+def test_match_diagnostics_on_the_matching_example(spark):
+    rows = [(1, 1, 0.300), (2, 1, 0.304), (3, 1, 0.500), (4, 1, 0.700),
+            (11, 0, 0.301), (12, 0, 0.312), (13, 0, 0.510), (14, 0, 0.750)]
+    scored = spark.createDataFrame(rows, "stay_id bigint, beta_blocker int, pscore double")
+    near = S.nearest_controls(scored)
+    matched = S.caliper_match(scored)
+    r = S.match_diagnostics(near, matched, scored).first()
+    assert (r.n_exposed, r.n_within_caliper, r.n_pairs, r.n_beyond_caliper, r.n_lost_to_closer_claimant) == (
+        4, 3, 2, 1, 1
+    )
+    assert r.mean_pair_distance == pytest.approx((0.001 + 0.010) / 2)
+    assert r.max_pair_distance == pytest.approx(0.010)
