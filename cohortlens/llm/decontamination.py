@@ -154,14 +154,16 @@ def decontaminate(documents: DataFrame, benchmark: DataFrame, window: int = WIND
         .select(F.col("doc_key").alias(key), F.col("spans").alias(spans), is_contaminated(F.col("n_hit"), F.col("n_words")).alias(drop))
         .dropDuplicates([key])
     )
-    text = F.col("text")
-    pieces = F.regexp_extract_all(text, F.lit(_WORD_AND_GAP), F.lit(0))
+    joined = documents.withColumn(key, document_key()).join(hits, key, "left").where(F.coalesce(~F.col(drop), F.lit(True)))
+    # In steps of their own: inside the last expression, Spark would cut the text again for every word.
+    pieces, left = free_name(documents, "pieces"), free_name(documents, "left_over")
+    text, cut = F.col("text"), F.col(spans).isNotNull()
     covered = F.flatten(F.transform(F.col(spans), lambda s: F.sequence(s["at"], s["end"] - 1)))
-    left = F.array_except(F.sequence(F.lit(0), F.size(pieces) - 1), covered)
+    joined = joined.withColumn(pieces, F.when(cut, F.regexp_extract_all(text, F.lit(_WORD_AND_GAP), F.lit(0))))
+    joined = joined.withColumn(left, F.array_except(F.sequence(F.lit(0), F.size(pieces) - 1), covered))
     opening = F.regexp_extract(text, r"^[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*", 0)
-    cut = F.concat(opening, F.array_join(F.transform(left, lambda i: F.get(pieces, i)), ""))
-    joined = documents.withColumn(key, document_key()).join(hits, key, "left").where(F.coalesce(~F.col(drop), F.lit(True)))
-    return joined.withColumn("text", F.when(F.col(spans).isNotNull(), cut).otherwise(text)).select(*documents.columns)
+    rest = F.concat(opening, F.array_join(F.transform(left, lambda i: F.get(pieces, i)), ""))
+    return joined.withColumn("text", F.when(cut, rest).otherwise(text)).select(*documents.columns)
 
 
 def contamination_report(spark, folder: str) -> DataFrame:

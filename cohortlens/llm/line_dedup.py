@@ -19,36 +19,50 @@ LINES = 3
 LONG_PASSAGE_WORDS = 50
 
 
+def _words(line: Column) -> Column:
+    """The number of words of a line, by the blanks between them."""
+    return F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
+
+
 def _windows(lines: int, long_words: int) -> Column:
-    """All windows of the column ``l``: lines as structs of number ``i`` and trimmed text ``t``."""
+    """All windows of the column ``l``: lines as structs of number ``i``, trimmed text ``t`` and number of words ``w``."""
     n = F.size("l")
 
     def of_length(k: int) -> Column:
         def window(start: Column) -> Column:
-            part = F.slice("l", start, k)
-            text = F.array_join(F.transform(part, lambda x: x["t"]), "\n")
-            long = F.length(text) - F.length(F.translate(text, " \n", "")) >= long_words - 1
+            each = [F.get("l", start + j) for j in range(k)]
+            texts = [x["t"] for x in each]
+            long = sum((x["w"] for x in each), F.lit(0)) >= long_words
             return F.when(
                 F.lit(k == lines) | (n == k) | long,
                 F.struct(
-                    F.xxhash64(text).alias("h"), F.hash(text).alias("h2"),
-                    part[0]["i"].alias("first"), F.element_at(part, -1)["i"].alias("last"),
+                    F.xxhash64(*texts).alias("h"), F.hash(*texts).alias("h2"), each[0]["i"].alias("first"), each[-1]["i"].alias("last"),
                 ),
             )
 
-        return F.when(n >= k, F.transform(F.sequence(F.lit(1), n - k + 1), window)).otherwise(F.array())
+        return F.when(n >= k, F.transform(F.sequence(F.lit(0), n - k), window)).otherwise(F.array())
 
     return F.filter(F.concat(*[of_length(k) for k in range(1, lines + 1)]), lambda w: w.isNotNull())
 
 
+def _without(documents: DataFrame, removed: str, into: str) -> DataFrame:
+    """The texts without the lines that the column ``removed`` names, where it isn't null."""
+    lines = free_name(documents, "lines")
+    # Split in a step of its own: inside the expression below, Spark would split again for every line.
+    split = documents.withColumn(lines, F.when(F.col(removed).isNotNull(), F.split(F.col("text"), "\n")))
+    stay = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(removed))
+    rest = F.array_join(F.transform(stay, lambda i: F.get(lines, i)), "\n")
+    return split.withColumn(into, F.when(F.col(removed).isNull(), F.col("text")).otherwise(rest))
+
+
 def repeated_lines(documents: DataFrame, lines: int = LINES, long_words: int = LONG_PASSAGE_WORDS) -> DataFrame:
     """``doc_key`` and ``removed``, the sorted numbers (from 0) of the lines to remove, where there are any.
 
     Rows that repeat with id and text count as one document.  A null id comes
     first in the order.  Blanks around a line don't matter.
     """
-    text = F.split(F.col("text"), "\n")
-    kept = F.filter(F.transform(text, lambda t, i: F.struct(i.alias("i"), F.trim(t).alias("t"))), lambda x: x["t"] != "")
+    line = F.transform(F.split(F.col("text"), "\n"), lambda t, i: F.struct(i.alias("i"), F.trim(t).alias("t"), _words(t).alias("w")))
+    kept = F.filter(line, lambda x: x["t"] != "")
     docs = documents.select(document_key().alias("doc_key"), "doc_id", kept.alias("l"))
     windows = docs.select("doc_key", "doc_id", F.explode(_windows(lines, long_words)).alias("w")).select("doc_key", "doc_id", "w.*")
     place = F.struct("doc_id", "doc_key", "first")
@@ -70,12 +84,7 @@ def remove_repeated_lines(documents: DataFrame, lines: int = LINES, long_words:
     """
     key, removed, left = (free_name(documents, n) for n in ("doc_key", "removed", "left_over"))
     found = repeated_lines(documents, lines, long_words).select(F.col("doc_key").alias(key), F.col("removed").alias(removed))
-    text = F.split(F.col("text"), "\n")
-    stay = F.array_except(F.sequence(F.lit(0), F.size(text) - 1), F.col(removed))
-    rest = F.when(F.col(removed).isNull(), F.col("text")).otherwise(
-        F.array_join(F.transform(stay, lambda i: F.get(text, i)), "\n")
-    )
-    joined = documents.withColumn(key, document_key()).join(found, key, "left").withColumn(left, rest)
+    joined = _without(documents.withColumn(key, document_key()).join(found, key, "left"), removed, left)
     return (
         joined.where(F.col(removed).isNull() | (F.trim(F.translate(F.col(left), "\n", "")) != ""))
         .withColumn("text", F.col(left)).select(*documents.columns)
@@ -86,13 +95,10 @@ def removed_line_report(spark, folder: str) -> DataFrame:
     """Every document of the folder with how many of its lines are removed, and what is left."""
     documents = table(spark, folder, "documents").select("doc_id", "text")
     found = repeated_lines(documents)
-    text = F.split(F.col("text"), "\n")
-    stay = F.array_except(F.sequence(F.lit(0), F.size(text) - 1), F.col("removed"))
-    return documents.withColumn("doc_key", document_key()).join(found, "doc_key", "left").select(
+    joined = _without(documents.withColumn("doc_key", document_key()).join(found, "doc_key", "left"), "removed", "rest")
+    return joined.select(
         "doc_id",
-        F.coalesce(F.size(text), F.lit(0)).alias("n_lines"),
         F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"),
         F.coalesce(F.col("removed"), F.array().cast("array<int>")).alias("removed_lines"),
-        F.when(F.col("removed").isNull(), F.col("text"))
-        .otherwise(F.array_join(F.transform(stay, lambda i: F.get(text, i)), "\n")).alias("text"),
+        F.col("rest").alias("text"),
     )
