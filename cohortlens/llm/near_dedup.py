@@ -166,10 +166,11 @@ def near_duplicates(documents: DataFrame, width: int = SHINGLE_WORDS, similarity
     )
     pairs = materialize(_candidates(classes, similarity), "candidates")
     wanted = pairs.select(F.col("node").alias("doc_key")).unionByName(pairs.select(F.col("centre").alias("doc_key"))).distinct()
-    bodies = texts.select("doc_key", "body").join(wanted, "doc_key", "left_semi").dropDuplicates(["doc_key"])
+    # These keys grow with the corpus: joined by shuffle at every size, never broadcast.
+    bodies = texts.select("doc_key", "body").join(wanted.hint("merge"), "doc_key", "left_semi").dropDuplicates(["doc_key"])
     linked = (
-        pairs.join(bodies.select(F.col("doc_key").alias("centre"), F.col("body").alias("centre_body")), "centre")
-        .join(bodies.select(F.col("doc_key").alias("node"), "body"), "node")
+        pairs.join(bodies.select(F.col("doc_key").alias("centre"), F.col("body").alias("centre_body")).hint("merge"), "centre")
+        .join(bodies.select(F.col("doc_key").alias("node"), "body").hint("merge"), "node")
         .where(_similar_udf(width, similarity)("body", "centre_body"))
         .select(F.col("node").alias("a"), F.col("centre").alias("b"))
     )
