@@ -2,10 +2,13 @@
 
 Each Newton iteration is one pass over the data: every partition computes the
 gradient, the Hessian (observed information) and the log-likelihood of each
-model at its current coefficients with NumPy on Arrow batches, and Spark sums
-those small per-partition arrays with a grouped aggregate.  Only the summed
-arrays (a few thousand numbers) reach the Spark driver, which solves the small
-Newton systems.
+model at its current coefficients with NumPy on Arrow batches; a second step
+adds the partitions' arrays up, one task for each group of models.  Only the
+summed arrays (a few thousand numbers) reach the Spark driver, which solves the
+small Newton systems.
+
+Covariates are centred and scaled for the fit, and the estimates converted back,
+so that units and offsets don't matter.
 
 Several models over the same rows can be fitted in the same passes; forward
 stepwise selection uses that to fit every candidate of a round together
@@ -16,7 +19,8 @@ observed information at the estimate, p-values from the two-sided normal
 The estimate only exists when the data are not separated and the design has
 full rank.  Instead of returning meaningless numbers the fit raises
 :class:`ModelFitError` when the design is rank-deficient, when the Newton
-iterations do not converge, or when a coefficient runs away (separation).
+iterations do not converge, or when coefficients keep moving while the
+likelihood stands still (separation).
 """
 
 from __future__ import annotations
@@ -92,14 +96,33 @@ class _ModelState:
     n: int = 0
     scale: np.ndarray | None = field(default=None, repr=False)
     flat: int = 0
-    runaway: int = 0
+
+
+def _centred(df: DataFrame, columns: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and standard deviation of each column; 0 for the latter if it is constant."""
+    if not columns:
+        return np.empty(0), np.empty(0)
+    values = [F.col(c).cast("double") for c in columns]
+    row = df.agg(*[F.avg(v) for v in values], *[F.stddev_pop(v) for v in values]).first()
+    moments = np.array([m if m is not None else 0.0 for m in row], dtype=float)
+    mean, sd = moments[: len(columns)], moments[len(columns) :]
+    return mean, np.where(sd > 1e-12 * np.abs(mean), sd, 0.0)
+
+
+def _to_original(p: int, mean: np.ndarray, sd: np.ndarray) -> np.ndarray:
+    """The matrix that turns coefficients on centred and scaled columns into those on the columns."""
+    t = np.diag(np.concatenate([[1.0], 1.0 / sd]))
+    t[0, 1:p] = -mean / sd
+    return t
 
 
 def _stats_pass(
-    df: DataFrame, outcome: str, columns: list[str], specs: list[tuple[int, list[int], np.ndarray]]
+    df: DataFrame, outcome: str, columns: list[str], mean: np.ndarray, sd: np.ndarray,
+    specs: list[tuple[int, list[int], np.ndarray]],
 ) -> dict[int, np.ndarray]:
     """Summed [gradient, Hessian, loglik, n] for each model at its coefficients."""
     plan = [(m, np.asarray(idx, dtype=int), np.asarray(beta, dtype=float)) for m, idx, beta in specs]
+    inverse = np.divide(1.0, sd, out=np.zeros_like(sd), where=sd > 0)
 
     def partition_stats(batches):
         acc: dict[int, np.ndarray] = {}
@@ -107,7 +130,7 @@ def _stats_pass(
             if pdf.empty:
                 continue
             y = pdf[outcome].to_numpy(dtype=float)
-            xs = pdf[columns].to_numpy(dtype=float) if columns else np.empty((len(pdf), 0))
+            xs = (pdf[columns].to_numpy(dtype=float) - mean) * inverse if columns else np.empty((len(pdf), 0))
             ones = np.ones((len(pdf), 1))
             for m, idx, beta in plan:
                 x = np.hstack([ones, xs[:, idx]])
@@ -122,26 +145,19 @@ def _stats_pass(
         if acc:
             yield pd.DataFrame({"model": list(acc), "stats": [v.tolist() for v in acc.values()]})
 
+    def add_up(batches):
+        acc: dict[int, np.ndarray] = {}
+        for pdf in batches:
+            for m, stats in zip(pdf["model"], pdf["stats"]):
+                acc[m] = acc.get(m, 0.0) + np.asarray(stats, dtype=float)
+        if acc:
+            yield pd.DataFrame({"model": list(acc), "stats": [v.tolist() for v in acc.values()]})
+
     needed = [outcome] + columns
-    per_part = df.select(*[F.col(c).cast("double") for c in needed]).mapInPandas(
-        partition_stats, "model int, stats array<double>"
-    )
-    summed = (
-        per_part.select("model", F.posexplode("stats").alias("pos", "v"))
-        .groupBy("model", "pos")
-        .agg(F.sum("v").alias("v"))
-        .collect()
-    )
-    out: dict[int, dict[int, float]] = {}
-    for r in summed:
-        out.setdefault(r["model"], {})[r["pos"]] = r["v"]
-    result = {}
-    for m, vals in out.items():
-        arr = np.zeros(len(vals))
-        for pos, v in vals.items():
-            arr[pos] = v
-        result[m] = arr
-    return result
+    schema = "model int, stats array<double>"
+    per_part = df.select(*[F.col(c).cast("double") for c in needed]).mapInPandas(partition_stats, schema)
+    summed = per_part.repartition("model").mapInPandas(add_up, schema).collect()
+    return {r["model"]: np.array(r["stats"]) for r in summed}
 
 
 def fit_logistic_many(
@@ -151,7 +167,6 @@ def fit_logistic_many(
     start: Sequence[np.ndarray | None] | None = None,
     max_iter: int = 100,
     tol: float = 1e-10,
-    max_linear_predictor: float = 30.0,
 ) -> list[LogitFit | ModelFitError]:
     """Fit ``outcome ~ 1 + features`` for each feature list, over the same rows.
 
@@ -161,10 +176,14 @@ def fit_logistic_many(
     """
     columns = sorted({c for feats in models for c in feats})
     col_index = {c: i for i, c in enumerate(columns)}
+    mean, sd = _centred(df, columns)
     states = []
     for k, feats in enumerate(models):
         init = None if start is None else start[k]
-        beta = np.zeros(len(feats) + 1) if init is None else np.asarray(init, dtype=float)
+        beta = np.zeros(len(feats) + 1)
+        own = [col_index[c] for c in feats]
+        if init is not None and np.all(sd[own] > 0):
+            beta = np.linalg.solve(_to_original(len(beta), mean[own], sd[own]), np.asarray(init, dtype=float))
         states.append(_ModelState(list(feats), beta))
 
     for iteration in range(max_iter + 1):
@@ -172,7 +191,7 @@ def fit_logistic_many(
         if not active:
             break
         specs = [(k, [col_index[c] for c in states[k].features], states[k].beta) for k in active]
-        stats = _stats_pass(df, outcome, columns, specs)
+        stats = _stats_pass(df, outcome, columns, mean, sd, specs)
         for k in active:
             s = states[k]
             p = len(s.features) + 1
@@ -223,14 +242,6 @@ def fit_logistic_many(
             s.step = step
             s.beta = s.beta + step
             s.iterations += 1
-            # A coefficient whose effect spans more than this many logits over one
-            # standard deviation of its covariate means the data are separated.
-            # A single overshooting step is tolerated; three in a row are not.
-            spread = np.abs(s.beta[1:]) * _covariate_sd(hess, n)
-            runaway = np.any(spread > max_linear_predictor) or abs(s.beta[0]) > 1e3
-            s.runaway = s.runaway + 1 if runaway else 0
-            if s.runaway >= 3:
-                s.done, s.error = True, "coefficients diverge: the data are separated"
 
     results: list[LogitFit | ModelFitError] = []
     for s in states:
@@ -241,22 +252,14 @@ def fit_logistic_many(
         if np.any(np.diag(cov) <= 0) or not np.all(np.isfinite(cov)):
             results.append(ModelFitError("information matrix is not positive definite"))
             continue
+        own = [col_index[c] for c in s.features]
+        back = _to_original(len(s.beta), mean[own], sd[own])
         results.append(
-            LogitFit([INTERCEPT] + s.features, s.beta.copy(), cov, s.n, s.loglik, s.iterations)
+            LogitFit([INTERCEPT] + s.features, back @ s.beta, back @ cov @ back.T, s.n, s.loglik, s.iterations)
         )
     return results
 
 
-def _covariate_sd(hess: np.ndarray, n: int) -> np.ndarray:
-    """Rough covariate scale from the information matrix (for divergence checks)."""
-    w0 = hess[0, 0]
-    if w0 <= 0:
-        return np.ones(hess.shape[0] - 1)
-    mean = hess[0, 1:] / w0
-    var = np.diag(hess)[1:] / w0 - mean**2
-    return np.sqrt(np.clip(var, 0, None))
-
-
 def fit_logistic(df: DataFrame, outcome: str, features: Sequence[str], **kw) -> LogitFit:
     """Fit one model; raise :class:`ModelFitError` when it has no estimate."""
     (result,) = fit_logistic_many(df, outcome, [list(features)], **kw)

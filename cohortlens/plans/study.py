@@ -54,15 +54,17 @@ STAGE_LOGIC_VERSION = "1"
 
 
 def default_store_root(spark: SparkSession, folder: str) -> str:
-    """Stage folder for one set of inputs.
+    """Stage folder for one set of inputs, the same for every application.
 
-    Under the session's shared checkpoint folder when one is configured,
-    otherwise under the session's table warehouse, the place Spark keeps
-    managed tables.
+    Under the shared folder that ``spark.checkpoint.dir`` names, without the part
+    that Spark adds for each application, so that a later one finds the stages.
     """
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
+        own = spark.sparkContext.getCheckpointDir()
+        if not own:
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+        root = own.rstrip("/").rpartition("/")[0]
     return f"{root.rstrip('/')}/study-stages/{fingerprint(folder)[:16]}"
 
 
@@ -78,11 +80,14 @@ class BuildResult:
 class Study:
     """One study over the source tables in ``folder``."""
 
-    _instances: dict[tuple[str, str], "Study"] = {}
+    _instances: dict[tuple[str, str], tuple[str, "Study"]] = {}
 
     def __init__(self, spark: SparkSession, folder: str, store_root: str | None = None,
                  caliper: float = DEFAULT_CALIPER):
         self.spark = spark
+        # A stay can hold a large share of all events, and the joins on it feed aggregates by stay:
+        # without this, Spark keeps their partitioning and doesn't split the hot one.
+        spark.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
         self.folder = folder
         self.src = SourceTables(spark, folder)
         self.caliper = caliper
@@ -91,11 +96,18 @@ class Study:
 
     @classmethod
     def shared(cls, spark: SparkSession, folder: str) -> "Study":
-        """One study object per session and input folder, so reports reuse fits."""
+        """One study object per session and input folder while the source files stay the same.
+
+        Reports on unchanged files share results; a changed file starts a new study.
+        """
         key = (spark.sparkContext.applicationId, folder)
-        if key not in cls._instances:
-            cls._instances[key] = cls(spark, folder)
-        return cls._instances[key]
+        study = cls(spark, folder)
+        there = [study.src.path(t) for t in REQUIRED_COLUMNS if study.src.exists(t)]
+        files = files_fingerprint(spark, there) if there else ""
+        known = cls._instances.get(key)
+        if known is None or known[0] != files:
+            known = cls._instances[key] = (files, study)
+        return known[1]
 
     def _m(self, key, fn):
         """Compute once; a failure (e.g. a model without an estimate) is remembered too."""
@@ -193,7 +205,13 @@ class Study:
 
     @property
     def selected(self) -> list[str]:
-        return self._m("selected", lambda: S.stepwise_select(self.matched_frame, self.screened))
+        def search():
+            found = S.ConfounderSearch(self.matched_frame, self.screened).run()
+            if found.without_estimate:
+                LOG.warning("no model could judge these covariates: %s", ", ".join(found.without_estimate))
+            return found.included
+
+        return self._m("selected", search)
 
     def imputed(self, num_trees: int = 100, max_rounds: int = 10, seed: int = 42) -> DataFrame:
         def run():

@@ -1,5 +1,7 @@
 """Logistic fits against a plain NumPy Newton solver, and failure reporting."""
 
+import math
+
 import numpy as np
 import pytest
 
@@ -80,39 +82,33 @@ def test_adjusted_estimate_of_single_term_equals_crude(spark):
     assert est["p_value"] == pytest.approx(crude.p_value, rel=1e-7)
 
 
-def test_stepwise_matches_naive_loop(spark, data):
+def test_units_and_offsets_do_not_matter(spark, data):
+    x, y = data
+    plain = fit_logistic(frame(spark, x, y), "y", ["a", "b", "c"])
+    moved = fit_logistic(frame(spark, x * [1, 1e-3, 1] + [1000, 0, -50], y), "y", ["a", "b", "c"])
+    assert np.allclose(moved.coef[1:], plain.coef[1:] * [1, 1e3, 1], rtol=1e-7)
+    assert np.allclose(moved.std_errors[1:], plain.std_errors[1:] * [1, 1e3, 1], rtol=1e-7)
+    again = fit_logistic_many(frame(spark, x + 1000, y), "y", [["a", "b"]], start=[[-500.0, 0.2, 0.3]])[0]
+    assert np.allclose(again.coef[1:], numpy_logit(x[:, :2], y)[0][1:], rtol=1e-7)
+
+
+def test_stepwise_ends_where_nothing_may_enter_or_leave(spark, data):
     x, y = data
     rng = np.random.default_rng(3)
-    noise = rng.normal(size=(len(y), 2))
     t = (rng.random(len(y)) < 0.4).astype(float)
-    cols = {"a": x[:, 0], "b": x[:, 1], "c": x[:, 2], "n1": noise[:, 0], "n2": noise[:, 1]}
+    cols = {"n1": rng.normal(size=len(y)), "b": x[:, 1], "a": x[:, 0], "same": np.ones(len(y)), "n2": rng.normal(size=len(y))}
     rows = [(float(t[i]), float(y[i]), *[float(v[i]) for v in cols.values()]) for i in range(len(y))]
     df = spark.createDataFrame(rows, "beta_blocker double, aki double, " + ", ".join(f"{c} double" for c in cols))
-    got = S.stepwise_select(df, list(cols))
-
-    from math import erfc, sqrt
-
-    def pvals(names):
-        xx = np.column_stack([t] + [cols[n] for n in names])
-        b, se = numpy_logit(xx, y)
-        return {n: erfc(abs(b[i + 2] / se[i + 2]) / sqrt(2)) for i, n in enumerate(names)}
-
-    included, remaining, changed = [], list(cols), True
-    while changed:
-        changed = False
-        best_p, best = 1.0, None
-        for v in remaining:
-            p = pvals(included + [v])[v]
-            if p < best_p:
-                best_p, best = p, v
-        if best is not None and best_p < 0.10:
-            included.append(best)
-            remaining.remove(best)
-            changed = True
-        if included:
-            p = pvals(included)
-            worst = max(included, key=lambda v: (p[v], -included.index(v)))
-            if p[worst] > 0.10:
-                included.remove(worst)
-                changed = True
-    assert got == included
+    found = S.ConfounderSearch(df, list(cols)).run()
+
+    def p_of(name, others):
+        b, se = numpy_logit(np.column_stack([cols[name], t, *[cols[o] for o in others]]), y)
+        return math.erfc(abs(b[1] / se[1]) / math.sqrt(2))
+
+    usable = [c for c in cols if c != "same"]
+    assert found.without_estimate == ["same"]
+    assert found.included[0] == min(usable, key=lambda c: p_of(c, [])) == "a"
+    assert {"a", "b"} <= set(found.included)
+    for c in usable:
+        others = [o for o in found.included if o != c]
+        assert (p_of(c, others) <= 0.10) == (c in found.included)
