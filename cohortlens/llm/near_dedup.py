@@ -4,9 +4,10 @@ One pass over the texts turns each document into its set of word shingles,
 divides the hash range into bins and keeps the smallest hash of each bin.
 Empty bins copy a full one that they pick by their own fixed order (optimal
 densification).  Four bins make a band; documents that agree in a band meet in
-a bucket.  A bucket links its members only to its centre, so the number of
-candidate pairs never exceeds the number of members.  Bands choose centres by
-three different orders, so a pair is not lost because one centre is unlike
+a bucket.  A bucket links its members only to its centres, so there are at most
+two candidate pairs for each member.  One centre is the document that meets the
+most others, as a text does from which copies were made; the other is drawn, in
+three different orders, so that a pair isn't lost because one centre is unlike
 both.  Candidates are confirmed on the full shingle sets.
 
 Documents with equal shingle sets count as one class throughout, so a large
@@ -133,16 +134,21 @@ def _similar_udf(width: int, similarity: float):
     return arrow_udf(similar, "boolean")
 
 
-def _candidates(classes: DataFrame, similarity: float) -> DataFrame:
-    """Distinct pairs of classes that share a bucket with one of them as its centre."""
-    members = classes.select("node", "n_shingles", F.explode("bands").alias("bucket"))
+def _candidates(classes: DataFrame) -> DataFrame:
+    """Distinct pairs of classes that share a bucket with one of them as a centre of it."""
+    members = classes.select("node", F.explode("bands").alias("bucket"))
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    shared = materialize(members.join(sizes, "bucket"), "shared-buckets")
+    # A text from which many copies were made meets more of them than they meet each other.
+    company = shared.groupBy("node").agg(F.sum("n").alias("company"))
     order = F.element_at(F.array(*[F.lit(x) for x in _ORDERS]), (F.pmod("bucket", F.lit(len(_ORDERS))) + 1).cast("int"))
-    flipped = F.col("node").bitwiseXOR(order)
-    centres = members.groupBy("bucket").agg(F.min(flipped).alias("least"), F.count("*").alias("n")).where("n > 1")
-    pairs = members.join(centres.select("bucket", "least"), "bucket").select(
-        "node", F.col("least").bitwiseXOR(order).alias("centre")
+    centres = shared.join(company, "node").groupBy("bucket").agg(
+        F.max(F.struct("company", "node"))["node"].alias("original"), F.min(F.col("node").bitwiseXOR(order)).alias("least")
     )
-    return pairs.where("node != centre").distinct()
+    pairs = shared.select("node", "bucket").join(centres, "bucket").select(
+        "node", F.explode(F.array("original", F.col("least").bitwiseXOR(order))).alias("centre")
+    )
+    return pairs.where("node != centre").select(F.greatest("node", "centre").alias("node"), F.least("node", "centre").alias("centre")).distinct()
 
 
 def near_duplicates(documents: DataFrame, width: int = SHINGLE_WORDS, similarity: float = SIMILARITY) -> DataFrame:
@@ -164,7 +170,7 @@ def near_duplicates(documents: DataFrame, width: int = SHINGLE_WORDS, similarity
         .agg(F.min("doc_key").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")),
         "shingle-sets",
     )
-    pairs = materialize(_candidates(classes, similarity), "candidates")
+    pairs = materialize(_candidates(classes), "candidates")
     wanted = pairs.select(F.col("node").alias("doc_key")).unionByName(pairs.select(F.col("centre").alias("doc_key"))).distinct()
     # These keys grow with the corpus: joined by shuffle at every size, never broadcast.
     bodies = texts.select("doc_key", "body").join(wanted.hint("merge"), "doc_key", "left_semi").dropDuplicates(["doc_key"])
