@@ -57,7 +57,8 @@ def impute_random_forest(
     missing = {v: stats[f"x_{v}"] for v in variables}
     scale = stats["scale"] or 0.0
     order = sorted([v for v in variables if missing[v] > 0], key=lambda v: (missing[v], variables.index(v)))
-    summary = {"incomplete": order, "rounds": 0, "converged": False, "last_change": None}
+    summary = {"incomplete": order, "rounds": 0, "converged": False, "last_change": None,
+               "changes": [], "threshold": tol * scale}
 
     current = base.withColumns(
         {v: F.coalesce(F.col(v), F.lit(means[v])) for v in variables if means[v] is not None}
@@ -106,6 +107,7 @@ def impute_random_forest(
         change = nxt.join(previous, id_col, "inner").agg(F.max(change_expr)).first()[0] or 0.0
         current = nxt
         summary.update(rounds=rnd, last_change=change)
+        summary["changes"].append(change)
         if change < tol * scale:
             summary["converged"] = True
             break

@@ -161,13 +161,13 @@ def cabg_flag(cohort: DataFrame, procedures: DataFrame, procedure_titles: DataFr
     """1 if the admission has a procedure whose dictionary title mentions bypass surgery.
 
     Procedures are matched to the dictionary on (icd_code, icd_version) and to
-    the cohort on the admission, with no time limit.  0 otherwise.
+    the cohort on the admission, with no time limit.  Case and blanks around a
+    code don't matter.  0 otherwise.
     """
-    titles = procedure_titles.filter(contains_any(F.col("long_title"), CABG_TERMS)).select(
-        "icd_code", "icd_version"
-    )
+    code = F.upper(F.trim("icd_code")).alias("icd_code")
+    titles = procedure_titles.filter(contains_any(F.col("long_title"), CABG_TERMS)).select(code, "icd_version")
     hits = (
-        procedures.select("hadm_id", "icd_code", "icd_version")
+        procedures.select("hadm_id", code, "icd_version")
         .join(titles, ["icd_code", "icd_version"], "left_semi")
         .select("hadm_id")
         .distinct()

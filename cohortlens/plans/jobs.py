@@ -147,6 +147,12 @@ def platelet_infusion_flag(spark: SparkSession, folder: str) -> DataFrame:
     return V.infusion_flags(st.cohort, st.src, which=["platelet_infusion"])
 
 
+def cabg_flag(spark: SparkSession, folder: str) -> DataFrame:
+    """Cohort stays whose admission has a coronary artery bypass, by the title of the procedure."""
+    st = _study(spark, folder)
+    return V.cabg_flag(st.cohort, st.src["procedures_icd"], st.src["d_icd_procedures"])
+
+
 def loop_diuretic_flag(spark: SparkSession, folder: str) -> DataFrame:
     st = _study(spark, folder)
     return V.order_flags(st.cohort, st.src["prescriptions"], which=["loop_diuretics"])
@@ -368,6 +374,14 @@ def complete_case_estimate(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame([_estimate_row(COMPLETE_CASES_LABEL, est)], SENSITIVITY_SCHEMA)
 
 
+def imputation_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each round of the forest imputation changed, to judge whether the rounds suffice."""
+    summary = _study(spark, folder).imputation_summary()
+    threshold = float(summary["threshold"])
+    rows = [(i, float(c), threshold, c < threshold) for i, c in enumerate(summary["changes"], 1)]
+    return spark.createDataFrame(rows, "round int, largest_change double, threshold double, converged boolean")
+
+
 def imputed_estimate(spark: SparkSession, folder: str) -> DataFrame:
     est = _study(spark, folder).imputed_estimate()
     return spark.createDataFrame([_estimate_row(IMPUTED_LABEL, est)], SENSITIVITY_SCHEMA)

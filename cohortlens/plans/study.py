@@ -225,6 +225,11 @@ class Study:
 
         return self._m(("imputed", num_trees, max_rounds, seed), run)
 
+    def imputation_summary(self, num_trees: int = 100, max_rounds: int = 10, seed: int = 42) -> dict:
+        """Rounds, changes and convergence of the imputation, which runs if it hasn't yet."""
+        self.imputed(num_trees, max_rounds, seed)
+        return self._memo[("impute_summary", num_trees, max_rounds, seed)]
+
     # ----- sensitivity arms --------------------------------------------------
     def complete_case_estimate(self) -> dict:
         sel = self.selected

@@ -231,7 +231,7 @@ def test_cabg_flag_from_procedure_titles(spark):
     cohort = stays(spark, [(1, 10, 100, "M", 60.0, T0, T0, 90.0), (2, 20, 200, "F", 60.0, T0, T0, 90.0),
                            (3, 30, 300, "F", 60.0, T0, T0, 90.0)])
     procedures = spark.createDataFrame(
-        [(10, "3611", 9), (20, "3611", 10), (30, "0210093", 10)],
+        [(10, "3611", 9), (20, "3611", 10), (30, "0210093 ", 10)],
         "hadm_id bigint, icd_code string, icd_version int",
     )
     # Made-up dictionary rows: the same code means different things in each version.

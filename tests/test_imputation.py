@@ -21,3 +21,18 @@ def test_forest_beats_mean_fill_and_keeps_observed_cells(spark):
     rmse_forest = np.sqrt(np.mean((got["b"].to_numpy()[hidden] - b[hidden]) ** 2))
     rmse_mean = np.sqrt(np.mean((np.mean(b[~hidden]) - b[hidden]) ** 2))
     assert rmse_forest < 0.5 * rmse_mean
+
+
+def test_several_incomplete_columns_at_once(spark):
+    rng = np.random.default_rng(4)
+    n = 300
+    a = rng.normal(size=n)
+    full = {"a": a, "b": 2 * a + rng.normal(scale=0.2, size=n), "c": -a + rng.normal(scale=0.2, size=n)}
+    hidden = {v: rng.random(n) < 0.15 for v in full}
+    rows = [(i, *[None if hidden[v][i] else float(full[v][i]) for v in full]) for i in range(n)]
+    imputed, summary = impute_random_forest(spark.createDataFrame(rows, "stay_id long, a double, b double, c double"), list(full), max_rounds=3)
+    got = imputed.toPandas().set_index("stay_id").sort_index()
+    assert sorted(summary["incomplete"]) == ["a", "b", "c"] and len(summary["changes"]) == summary["rounds"]
+    for v, values in full.items():
+        wrong = np.sqrt(np.mean((got[v].to_numpy()[hidden[v]] - values[hidden[v]]) ** 2))
+        assert wrong < 0.5 * np.std(values)
