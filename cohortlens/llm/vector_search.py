@@ -30,7 +30,7 @@ NEAREST = 5
 SAMPLE, BRANCHES, LEAF = 50_000, 16, 64
 #: Queries compared with all rows to calibrate, and the share of true neighbours to reach.
 CALIBRATION_QUERIES, RECALL = 200, 0.97
-_VECTOR_BLOCK, _QUERY_BLOCK = 1024, 256
+_VECTOR_BLOCK, _QUERY_BLOCK = 1024, 128
 
 
 def _unit(x: np.ndarray) -> np.ndarray:
@@ -113,25 +113,20 @@ def fit_tree(vectors: DataFrame, sample: int = SAMPLE) -> Tree:
     return tree
 
 
-def _blocks(rows: DataFrame, size: int) -> DataFrame:
-    """The rows (leaf, id, v) as blocks of one leaf; ranges over leaf and id spread a crowded leaf over tasks."""
+_BLOCK_SCHEMA = "leaf int, ids binary, vs binary"
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            leaf, ids, v = b.column("leaf").to_numpy(), b.column("id").to_numpy(), _matrix(b.column("v"))
-            cuts = np.flatnonzero(np.diff(leaf)) + 1
-            out = []
-            for first, end in zip([0, *cuts], [*cuts, len(leaf)], strict=True):
-                for at in range(first, end, size):
-                    to = min(at + size, end)
-                    out.append((leaf[at], ids[at:to].tobytes(), v[at:to].tobytes()))
-            columns = list(zip(*out, strict=True)) if len(leaf) else [[], [], []]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(columns[0], pa.int32()), pa.array(columns[1], pa.binary()), pa.array(columns[2], pa.binary())], ["leaf", "ids", "vs"]
-            )
-
-    ordered = rows.repartitionByRange("leaf", "id").sortWithinPartitions("leaf", "id")
-    return ordered.mapInArrow(pack, "leaf int, ids binary, vs binary")
+
+def _blocks(leaf: np.ndarray, ids: np.ndarray, v: np.ndarray, size: int) -> pa.RecordBatch:
+    """Rows that are ordered by leaf, as blocks of one leaf and at most ``size`` rows."""
+    cuts = np.flatnonzero(np.diff(leaf)) + 1
+    spans = [(at, min(at + size, end)) for first, end in zip([0, *cuts], [*cuts, len(leaf)], strict=True) for at in range(first, end, size)]
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.array([leaf[at] for at, _ in spans], pa.int32()), pa.array([ids[at:to].tobytes() for at, to in spans], pa.binary()),
+            pa.array([v[at:to].tobytes() for at, to in spans], pa.binary()),
+        ],
+        ["leaf", "ids", "vs"],
+    )
 
 
 def _nearest_of(queries: np.ndarray, qids: np.ndarray, x: np.ndarray, ids: np.ndarray, k: int) -> list[tuple[int, int, float, int]]:
@@ -204,18 +199,29 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column, k: int = NEAREST
             leaf = tree.leaf_of(_unit(_matrix(b.column("v")))) if len(b) else np.empty(0, np.int32)
             yield pa.RecordBatch.from_arrays([*b.columns, pa.array(leaf, pa.int32())], ["vec_id", "v", "leaf"])
 
-    indexed = materialize(distinct.mapInArrow(put, "vec_id long, v array<double>, leaf int"), "indexed-vectors")
+    # Ranges over leaf and id spread a crowded leaf over tasks.
+    placed = distinct.mapInArrow(put, "vec_id long, v array<double>, leaf int")
+    indexed = materialize(placed.repartitionByRange("leaf", "vec_id").sortWithinPartitions("leaf", "vec_id"), "indexed-vectors")
     queries = vectors.where(is_query)
     visits = calibrated_visits(tree, indexed, queries, k, recall)
 
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for at in range(0, len(b), _QUERY_BLOCK):
+                part = b.slice(at, _QUERY_BLOCK)
+                ids, v = part.column("vec_id").to_numpy(), _matrix(part.column("v"))
+                leaves = [tree.visit(q, visits) for q in _unit(v)]
+                leaf, query = np.concatenate(leaves), np.repeat(np.arange(len(ids)), [len(x) for x in leaves])
+                order = np.argsort(leaf, kind="stable")
+                yield _blocks(leaf[order], ids[query[order]], v[query[order]], _QUERY_BLOCK)
+
+    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            leaves = [tree.visit(q, visits) for q in _unit(_matrix(b.column("v")))] if len(b) else []
-            yield pa.RecordBatch.from_arrays([*b.columns, pa.array(leaves, pa.list_(pa.int32()))], ["vec_id", "v", "leaves"])
+            if len(b):
+                yield _blocks(b.column("leaf").to_numpy(), b.column("vec_id").to_numpy(), _matrix(b.column("v")), _VECTOR_BLOCK)
 
-    routed = queries.mapInArrow(route, "vec_id long, v array<double>, leaves array<int>")
-    asked = _blocks(routed.select(F.explode("leaves").alias("leaf"), F.col("vec_id").alias("id"), "v"), _QUERY_BLOCK)
-    stored = _blocks(indexed.select("leaf", F.col("vec_id").alias("id"), "v"), _VECTOR_BLOCK)
+    asked = queries.select("vec_id", "v").mapInArrow(ask, _BLOCK_SCHEMA)
+    stored = indexed.select("leaf", "vec_id", "v").mapInArrow(store, _BLOCK_SCHEMA)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
