@@ -27,7 +27,7 @@ from cohortlens.llm.columns import materialize, table
 
 NEAREST = 5
 #: Vectors that the tree is fitted on, children of a node, and sample vectors below which a node is a leaf.
-SAMPLE, BRANCHES, LEAF = 50_000, 16, 64
+SAMPLE, BRANCHES, LEAF = 50_000, 16, 256
 #: Queries compared with all rows to calibrate, and the share of true neighbours to reach.
 CALIBRATION_QUERIES, RECALL = 200, 0.97
 _VECTOR_BLOCK, _QUERY_BLOCK = 1024, 128
@@ -51,7 +51,7 @@ class Tree:
         self.nodes.append(self.leaves)
         groups = None
         if len(x) > LEAF:
-            centres = x[random.choice(len(x), min(BRANCHES, len(x) // (LEAF // 4)), replace=False)]
+            centres = x[random.choice(len(x), min(BRANCHES, -(-len(x) // LEAF)), replace=False)]
             for _ in range(8):
                 nearest = (x @ centres.T).argmax(axis=1)
                 groups = [x[nearest == i] for i in range(len(centres))]
@@ -98,6 +98,10 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return flat.reshape(len(column), -1)
 
 
+def _slices(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(at, size) for at in range(0, len(batch), size))
+
+
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
     """Distinct (``vec_id``, ``v``) rows that have a direction; of several lengths, only the most frequent one's."""
     good = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("v", lambda x: x != 0)
@@ -107,7 +111,11 @@ def usable_vectors(embeddings: DataFrame) -> DataFrame:
 
 
 def fit_tree(vectors: DataFrame, sample: int = SAMPLE) -> Tree:
-    rows = vectors.orderBy(F.xxhash64("vec_id", "v")).limit(sample).select("v").toArrow().column("v").combine_chunks()
+    """The tree over a sample of the vectors, drawn by their hashes before any are sorted."""
+    drawn = F.xxhash64("vec_id", "v")
+    share = min(1.0, (sample + 10 * sample**0.5) / max(vectors.count(), 1))
+    few = vectors.where(F.abs(drawn.cast("double")) <= share * 2.0**63)
+    rows = few.orderBy(drawn).limit(sample).select("v").toArrow().column("v").combine_chunks()
     tree = Tree()
     tree.grow(_unit(_matrix(rows)), np.random.default_rng(5))
     return tree
@@ -129,19 +137,55 @@ def _blocks(leaf: np.ndarray, ids: np.ndarray, v: np.ndarray, size: int) -> pa.R
     )
 
 
-def _nearest_of(queries: np.ndarray, qids: np.ndarray, x: np.ndarray, ids: np.ndarray, k: int) -> list[tuple[int, int, float, int]]:
-    """The ``k`` nearest rows of ``x`` to each query: query id, row id, cosine, row number."""
+_FOUND_SCHEMA = "query_id long, vec_id long, score double"
+#: Found rows that a task collects before it keeps only the nearest of each query, and those it hands on at once.
+_TIDY, _HAND_ON = 500_000, 250_000
+
+
+def _nearest_of(queries: np.ndarray, qids: np.ndarray, x: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query ids, row ids and cosines of all rows of ``x`` that may be among the ``k`` nearest ids of a query."""
     near = _unit(queries) @ _unit(x).T
     near[qids[:, None] == ids] = -np.inf
-    least = np.partition(near, -min(k, len(ids)), axis=1)[:, -min(k, len(ids))] - 1e-9
-    out = []
-    for q, (row, bound) in enumerate(zip(near, least, strict=True)):
-        rows = np.flatnonzero((row >= bound) & (row > -np.inf))
-        a, b = queries[q], x[rows]
-        exact = (a * b).sum(axis=1) / (np.sqrt((a * a).sum()) * np.sqrt((b * b).sum(axis=1)))
-        exact = np.where(np.isfinite(exact) & (exact != 0), exact, row[rows])  # where squares leave the range of doubles
-        out += [(int(qids[q]), int(ids[rows[i]]), float(exact[i]), int(rows[i])) for i in np.lexsort((ids[rows], -exact))[:k]]
-    return out
+    most = min(k * int(np.unique(ids, return_counts=True)[1].max()), len(ids))  # repeated ids count once
+    least = np.partition(near, -most, axis=1)[:, -most] - 1e-9
+    q, row = np.nonzero((near >= least[:, None]) & (near > -np.inf))
+    a, b = queries[q], x[row]
+    exact = (a * b).sum(axis=1) / (np.sqrt((a * a).sum(axis=1)) * np.sqrt((b * b).sum(axis=1)))
+    exact = np.where(np.isfinite(exact) & (exact != 0), exact, near[q, row])  # where squares leave the range of doubles
+    return qids[q], ids[row], exact
+
+
+def _first_k(found: list[tuple[np.ndarray, np.ndarray, np.ndarray]], k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of all found rows, the ``k`` nearest ids of each query; ties go to the smaller id."""
+    q, ids, score = (np.concatenate(column) for column in zip(*found, strict=True))
+    order = np.lexsort((-score, ids, q))
+    q, ids, score = q[order], ids[order], score[order]
+    once = np.concatenate(([True], (q[1:] != q[:-1]) | (ids[1:] != ids[:-1])))[: len(q)]
+    q, ids, score = q[once], ids[once], score[once]
+    order = np.lexsort((ids, -score, q))
+    q, ids, score = q[order], ids[order], score[order]
+    keep = np.arange(len(q)) - np.searchsorted(q, q) < k
+    return q[keep], ids[keep], score[keep]
+
+
+def _merged(found: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]], k: int) -> Iterator[pa.RecordBatch]:
+    """The nearest rows of each query over all blocks of a task, in bounded memory."""
+    held, size = [], 0
+    for part in found:
+        held.append(part)
+        size += len(part[0])
+        if size > _TIDY:
+            held = [_first_k(held, k)]
+            size = len(held[0][0])
+            if size > _HAND_ON:
+                yield _found_batch(held.pop())
+                size = 0
+    if held:
+        yield _found_batch(_first_k(held, k))
+
+
+def _found_batch(found: tuple[np.ndarray, np.ndarray, np.ndarray]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(column) for column in found], ["query_id", "vec_id", "score"])
 
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:
@@ -155,13 +199,10 @@ def exact_neighbours(vectors: DataFrame, queries: list[tuple[int, list[float]]],
     qids, q = np.array([i for i, _ in queries], np.int64), np.array([v for _, v in queries], np.float64)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            x, ids = _matrix(b.column("v")), b.column("vec_id").to_numpy()
-            rows = [r for at in range(0, len(ids), 4096) for r in _nearest_of(q, qids, x[at : at + 4096], ids[at : at + 4096], k)]
-            columns = list(zip(*rows, strict=True))[:3] if rows else [[], [], []]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()), strict=True)], ["query_id", "vec_id", "score"])
+        blocks = ((_matrix(b.column("v")), b.column("vec_id").to_numpy()) for batch in batches for b in _slices(batch, 4096))
+        return _merged((_nearest_of(q, qids, x, ids, k) for x, ids in blocks), k)
 
-    return _ranked(vectors.select("vec_id", "v").mapInArrow(compare, "query_id long, vec_id long, score double"), k)
+    return _ranked(vectors.select("vec_id", "v").mapInArrow(compare, _FOUND_SCHEMA), k)
 
 
 def calibrated_visits(tree: Tree, indexed: DataFrame, queries: DataFrame, k: int = NEAREST, recall: float = RECALL) -> int:
@@ -207,8 +248,7 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column, k: int = NEAREST
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            for at in range(0, len(b), _QUERY_BLOCK):
-                part = b.slice(at, _QUERY_BLOCK)
+            for part in _slices(b, _QUERY_BLOCK):
                 ids, v = part.column("vec_id").to_numpy(), _matrix(part.column("v"))
                 leaves = [tree.visit(q, visits) for q in _unit(v)]
                 leaf, query = np.concatenate(leaves), np.repeat(np.arange(len(ids)), [len(x) for x in leaves])
@@ -223,18 +263,18 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column, k: int = NEAREST
     asked = queries.select("vec_id", "v").mapInArrow(ask, _BLOCK_SCHEMA)
     stored = indexed.select("leaf", "vec_id", "v").mapInArrow(store, _BLOCK_SCHEMA)
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def met(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         for b in batches:
-            rows = []
             for qids, qs, ids, vs in zip(*b.columns, strict=True):
                 qid, own = np.frombuffer(qids.as_py(), np.int64), np.frombuffer(ids.as_py(), np.int64)
                 q, x = np.frombuffer(qs.as_py()).reshape(len(qid), -1), np.frombuffer(vs.as_py()).reshape(len(own), -1)
-                rows += _nearest_of(q, qid, x, own, k)
-            columns = list(zip(*rows, strict=True))[:3] if rows else [[], [], []]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()), strict=True)], ["query_id", "vec_id", "score"])
+                yield _nearest_of(q, qid, x, own, k)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _merged(met(batches), k)
 
     pairs = asked.select("leaf", F.col("ids").alias("qids"), F.col("vs").alias("qs")).join(stored, "leaf").select("qids", "qs", "ids", "vs")
-    return _ranked(pairs.mapInArrow(search, "query_id long, vec_id long, score double"), k)
+    return _ranked(pairs.mapInArrow(search, _FOUND_SCHEMA), k)
 
 
 def neighbour_report(spark, folder: str) -> DataFrame:
