@@ -25,11 +25,13 @@ from cohortlens.operators.windowed import select_dictionary, window_join
 from cohortlens.plans import cohort as C
 from cohortlens.plans import exposure as E
 from cohortlens.plans import outcome as O
+from cohortlens.session import materialize
 from cohortlens.sources.stages import StageStore
 
 
-def upsert(store: StageStore, stage: str, updates: DataFrame, key: str = "stay_id") -> DataFrame:
-    """Replace stored rows whose key appears in ``updates`` and insert new keys.
+def upsert(store: StageStore, stage: str, updates: DataFrame, key: str = "stay_id",
+           removed: DataFrame | None = None) -> DataFrame:
+    """Replace stored rows whose key appears in ``updates``, insert new keys, drop the ``removed`` ones.
 
     ``updates`` must hold at most one row per key.  Returns the stored table.
     """
@@ -37,8 +39,12 @@ def upsert(store: StageStore, stage: str, updates: DataFrame, key: str = "stay_i
     if current is None:
         merged = updates
     else:
-        kept = current.join(updates.select(key), key, "left_anti").select(*current.columns)
-        merged = kept.unionByName(updates.select(*current.columns))
+        # The updates are read twice below, so they are computed once before.
+        updates = materialize(updates.select(*current.columns), f"{stage}-updates")
+        replaced = updates.select(key)
+        if removed is not None:
+            replaced = replaced.unionByName(removed.select(key))
+        merged = current.join(replaced, key, "left_anti").select(*current.columns).unionByName(updates)
     return store.write(stage, merged)
 
 
@@ -172,21 +178,26 @@ def fold_cohort_flags(store: StageStore, accumulated, batch: dict[str, DataFrame
     """Recompute the flags of the stays a batch touches and merge them by stay.
 
     ``accumulated`` holds every source row received so far (this batch
-    included).  Changed or new stays replace or extend the stored table;
-    with ``changelog`` the replaced rows are also appended, tagged with
-    ``sequence``, for downstream streams.
+    included).  Changed or new stays replace or extend the stored table, and
+    stays that no longer belong to the population leave it.  With
+    ``changelog`` the replaced rows are also appended, tagged with
+    ``sequence``, for downstream streams; a stay that left has ``removed`` set.
     """
-    touched = affected_stays(accumulated["icustay_detail"], batch)
-    fresh = C.cohort_flags(accumulated, only_stays=touched)
+    touched = materialize(affected_stays(accumulated["icustay_detail"], batch), "touched-stays")
+    fresh = materialize(C.cohort_flags(accumulated, only_stays=touched), "touched-flags")
     current = store.read(stage)
+    removed = None
     if current is not None:
+        removed = current.join(touched, "stay_id", "left_semi").join(fresh, "stay_id", "left_anti")
         # Keep only rows that are new or differ from the stored version
         # (set difference treats NULLs as equal).
         fresh = fresh.exceptAll(current.select(*fresh.columns))
-    stored = upsert(store, stage, fresh)
     if changelog:
-        fresh.withColumn("seq", F.lit(sequence).cast("bigint")).write.mode("append").parquet(changelog)
-    return stored
+        changes = fresh.withColumn("removed", F.lit(False))
+        if removed is not None:
+            changes = changes.unionByName(removed.withColumn("removed", F.lit(True)))
+        changes.withColumn("seq", F.lit(sequence).cast("bigint")).write.mode("append").parquet(changelog)
+    return upsert(store, stage, fresh, removed=removed)
 
 
 # ----- attrition funnel over a change log -------------------------------------

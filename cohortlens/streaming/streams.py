@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep study stages current as files arrive.
 
 Each job reads a folder of Parquet files as a file stream (in arrival order,
-``maxFilesPerTrigger`` files per micro-batch) and folds every micro-batch into
+up to ``maxFilesPerTrigger`` files per micro-batch) and folds every micro-batch into
 a stored, keyed stage table with :mod:`cohortlens.streaming.incremental`.
 Progress lives in the stream's checkpoint folder: a restart continues with
 the first unprocessed file.  A micro-batch that is replayed after a failure
@@ -20,8 +20,15 @@ from cohortlens.sources.stages import StageStore
 from cohortlens.streaming import incremental as I
 
 
+#: Every batch rewrites the stage table once, so a batch takes many files.
+FILES_PER_BATCH = 1000
+
+
 def _file_stream(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     schema = spark.read.parquet(folder).schema
+    # As a pattern that only this path fits, a single file can be streamed as well as a folder.
+    if not set("*?[{") & set(folder):
+        folder = f"{folder.rstrip('/')[:-1]}[{folder.rstrip('/')[-1]}]"
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
@@ -36,7 +43,7 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
 
 
 def maintain_outcome(spark: SparkSession, cohort: DataFrame, kdigo_folder: str, store: StageStore,
-                     checkpoint: str, files_per_batch: int = 1) -> DataFrame:
+                     checkpoint: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Keep the incident kidney injury outcome current while staging rows stream in."""
     stream = _file_stream(spark, kdigo_folder, files_per_batch).select("stay_id", "charttime", "aki_stage")
     _run(stream, lambda batch, _id: I.fold_outcome(store, cohort, batch), checkpoint)
@@ -45,7 +52,7 @@ def maintain_outcome(spark: SparkSession, cohort: DataFrame, kdigo_folder: str,
 
 def maintain_baseline_creatinine(spark: SparkSession, stays: DataFrame, lab_dictionary: DataFrame,
                                  labs_folder: str, store: StageStore, checkpoint: str,
-                                 files_per_batch: int = 1) -> DataFrame:
+                                 files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Keep each stay's baseline creatinine current while lab results stream in."""
     stream = _file_stream(spark, labs_folder, files_per_batch).select(
         "subject_id", "itemid", "charttime", "valuenum"
@@ -57,7 +64,7 @@ def maintain_baseline_creatinine(spark: SparkSession, stays: DataFrame, lab_dict
 
 def maintain_exposure(spark: SparkSession, cohort: DataFrame, items: DataFrame, orders_folder: str,
                       infusions_folder: str, store: StageStore, checkpoint: str,
-                      files_per_batch: int = 1) -> DataFrame:
+                      files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Keep baseline beta-blocker exposure flags current from two streams.
 
     Orders and infusions are unioned into one stream of tagged rows, so one
@@ -86,7 +93,7 @@ def maintain_exposure(spark: SparkSession, cohort: DataFrame, items: DataFrame,
 
 
 def maintain_funnel(spark: SparkSession, changelog_folder: str, store: StageStore, checkpoint: str,
-                    files_per_batch: int = 1) -> DataFrame:
+                    files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Keep the attrition funnel current from a change log of flagged stays.
 
     The latest version of every stay (highest ``seq``) is kept; the funnel is
@@ -97,7 +104,7 @@ def maintain_funnel(spark: SparkSession, changelog_folder: str, store: StageStor
 
     def handle(batch: DataFrame, _id: int) -> None:
         latest = I.fold_flag_versions(store, batch)
-        store.write("funnel", C.attrition_funnel(latest))
+        store.write("funnel", C.attrition_funnel(latest.where("NOT removed")))
 
     _run(stream, handle, checkpoint)
     return store.read("funnel")

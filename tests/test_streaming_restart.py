@@ -1,14 +1,17 @@
-"""Streaming outcome maintenance survives a stop and a restart from its checkpoint."""
+"""Streams go on from their progress after a stop, and corrections reach what they maintain."""
 
 import uuid
 
 from pyspark.sql import functions as F
 
+from cohortlens.plans import cohort as C
 from cohortlens.plans import outcome as O
 from cohortlens.plans.study import Study
 from cohortlens.session import require_checkpoint_dir
 from cohortlens.sources.stages import StageStore
-from cohortlens.streaming.streams import maintain_outcome
+from cohortlens.sources.tables import COHORT_SOURCES
+from cohortlens.streaming.incremental import fold_cohort_flags
+from cohortlens.streaming.streams import maintain_baseline_creatinine, maintain_exposure, maintain_funnel, maintain_outcome
 from tests.conftest import data_root
 
 CUTS = ["2140-01-01", "2160-01-01", "2175-01-01"]
@@ -42,3 +45,47 @@ def test_restart_neither_loses_nor_double_counts(spark):
     write_part(1, "c0004")
     final = maintain_outcome(spark, study.cohort, f"{root}/input/c*", store, f"{root}/progress")
     assert rows(final) == rows(O.incident_aki_outcome(study.cohort, kdigo))
+
+
+def halves(table, folder):
+    """Functions that let one half of the rows arrive in ``folder`` and then the other."""
+    odd = F.pmod(F.xxhash64(*table.columns), F.lit(2)) == 1
+    return [lambda part=part, name=name: table.where(part).write.parquet(f"{folder}/{name}") for part, name in ((odd, "c0"), (~odd, "c1"))]
+
+
+def test_creatinine_and_exposure_streams_go_on_after_a_stop(spark):
+    study = Study(spark, f"{data_root()}/sf0.001")
+    root = f"{require_checkpoint_dir(spark).rstrip('/')}/restart-test-{uuid.uuid4().hex[:8]}"
+    arrivals = [halves(study.src[t], f"{root}/{t}") for t in ("labevents", "prescriptions", "inputevents")]
+    store = StageStore(spark, f"{root}/store")
+    for arriving in zip(*arrivals, strict=True):
+        for write in arriving:
+            write()
+        creatinine = maintain_baseline_creatinine(
+            spark, study.stays, study.src["d_labitems"], f"{root}/labevents/c*", store, f"{root}/labs-progress"
+        )
+        exposure = maintain_exposure(
+            spark, study.cohort, study.src["d_items"], f"{root}/prescriptions/c*", f"{root}/inputevents/c*", store, f"{root}/drugs-progress"
+        )
+    assert rows(creatinine) == rows(C.baseline_creatinine(study.stays, study.src))
+    assert rows(exposure) == rows(study.exposure)
+
+
+def test_stay_that_leaves_the_population_leaves_table_and_funnel(spark):
+    src = Study(spark, f"{data_root()}/sf0.001").src
+    tables = {t: src[t] for t in COHORT_SOURCES}
+    root = f"{require_checkpoint_dir(spark).rstrip('/')}/leaving-test-{uuid.uuid4().hex[:8]}"
+    store, funnels = StageStore(spark, f"{root}/store"), StageStore(spark, f"{root}/funnels")
+
+    def funnel():
+        return maintain_funnel(spark, f"{root}/changes", funnels, f"{root}/progress")
+
+    first = fold_cohort_flags(store, tables, tables, 1, changelog=f"{root}/changes")
+    assert rows(funnel()) == rows(C.attrition_funnel(first))
+    gone = first.agg(F.min("stay_id")).first()[0]
+    # Made up for the test: a correction takes the sepsis finding of one stay back.
+    corrected = tables["sepsis3"].where(F.col("stay_id") == gone).withColumn("sepsis3", F.lit(False))
+    tables["sepsis3"] = tables["sepsis3"].where(F.col("stay_id") != gone).unionByName(corrected)
+    second = fold_cohort_flags(store, tables, {"sepsis3": corrected}, 2, changelog=f"{root}/changes")
+    assert rows(second) == rows(first.where(F.col("stay_id") != gone))
+    assert rows(funnel()) == rows(C.attrition_funnel(second))
