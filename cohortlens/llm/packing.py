@@ -55,8 +55,8 @@ class TextEncoder(dict):
         if len(self) >= _WORD_CACHE:
             self.clear()
         core = word.rstrip(_MARKS)
-        if len(core) < len(word) and core.isalpha():
-            value = self[core] + self[word[len(core) :]]  # marks are tokens of their own after a letter
+        if len(core) < len(word) and core.lower().isalpha():
+            value = self[core] + self[word[len(core) :]]  # marks are tokens of their own after a letter (not after the dot of a lower-cased İ)
         elif word.isascii() and word.isalpha():
             ids = [t.id for t in self.plain(word.lower())]
             value = struct.pack(f"<{len(ids)}I", *ids)
