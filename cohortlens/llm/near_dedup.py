@@ -197,10 +197,20 @@ def near_duplicates(documents: DataFrame, width: int = SHINGLE_WORDS, similarity
 
 
 def keep_one_of_each(documents: DataFrame, width: int = SHINGLE_WORDS, similarity: float = SIMILARITY) -> DataFrame:
-    """One document of each near-duplicate component, with all its columns; rows without words stay."""
+    """One document of each near-duplicate component, with all its columns; rows without words stay.
+
+    Of rows that repeat with id and text, one stays too.
+    """
     key = free_name(documents, "doc_key")
-    found = near_duplicates(documents, width, similarity).where(~F.col("first")).select(F.col("doc_key").alias(key)).distinct()
-    return documents.withColumn(key, document_key()).join(found, key, "left_anti").select(*documents.columns)
+    found = near_duplicates(documents, width, similarity).where("n_shingles > 0")
+    marked = materialize(
+        found.groupBy(F.col("doc_key").alias(key)).agg(F.first("first").alias("first"), F.count("*").alias("n")).where("n > 1 OR NOT first"),
+        "marked-documents",
+    )
+    keyed = documents.withColumn(key, document_key())
+    # Only rows that repeat are grouped; the others needn't be moved for it.
+    repeated = keyed.join(marked.where("first").select(key), key, "left_semi").dropDuplicates([key])
+    return keyed.join(marked.select(key), key, "left_anti").unionByName(repeated).select(*documents.columns)
 
 
 def near_duplicate_report(spark, folder: str) -> DataFrame:

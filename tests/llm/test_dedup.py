@@ -61,6 +61,13 @@ def test_one_of_each_stays_with_its_columns(spark, documents):
     assert keep_one_of_each(docs.limit(0)).count() == 0
 
 
+def test_one_of_repeated_rows_stays(spark, documents):
+    tale, near = "a tale of two towns by the sea", "A tale of two towns by the sea"
+    docs = documents([(1, tale), (1, tale), (2, near), (2, near), (3, "alone"), (3, "alone"), (None, "no id"), (None, "no id"), (4, " "), (4, " ")])
+    kept = [(r.doc_id, r.text) for r in keep_one_of_each(docs).collect()]
+    assert sorted(kept, key=str) == [(1, tale), (3, "alone"), (4, " "), (4, " "), (None, "no id")]
+
+
 def test_later_windows_are_removed(spark, documents):
     long = " ".join(f"w{i}" for i in range(60))
     texts = ["a\nb\nc\nd", "x\na\n b \nc\ny", "a\nb", f"own\n{long}", f"{long}\nother", "", None, "\n\n", "a\nb\n\nc", "p\nq\nr\ns\np\nq\nr"]
