@@ -21,8 +21,12 @@ from pyspark.sql.functions import arrow_udf
 
 from cohortlens.llm.columns import held_out, table
 
-#: The most frequent languages that are learned, and how many texts of each are fitted and serve as landmarks.
-LANGUAGES, TEXTS, LANDMARKS = 128, 400, 40
+#: How many texts of each language are fitted and serve as landmarks.
+TEXTS, LANDMARKS = 400, 40
+#: With more languages than this, fewer texts of each are taken, so that their total stays the same.
+LANGUAGES = 128
+#: So many are drawn at least, or the draw could miss a language.
+_FEWEST_TEXTS = 20
 RIDGE = 1e-2
 UNKNOWN = "und"
 
@@ -103,28 +107,35 @@ def _grams_of(texts: pa.Array) -> pa.Array:
 def fit_language(documents: DataFrame, texts: int = TEXTS, landmarks: int = LANDMARKS) -> LanguageModel:
     """Learn from texts with a language whose ids are not held out.
 
-    About ``texts`` documents of each language are used, chosen by a hash of the
-    id, so their number doesn't grow with the table.  What reaches the driver
+    About ``texts`` documents of each language (fewer, if there are very many
+    languages) are used, chosen by a hash of the id, so their number doesn't
+    grow with the table.  What reaches the driver
     are their n-gram numbers, whose count is bounded for texts of any length.
     """
     labelled = documents.select("doc_id", "text", "lang").where(
         ~held_out() & F.col("doc_id").isNotNull() & F.col("lang").isNotNull() & F.col("text").isNotNull()
     )
-    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()
+    counts = labelled.groupBy("lang").count().collect()
     if not counts:
         return LanguageModel([])
+    if len(counts) > LANGUAGES:
+        texts = min(texts, max(texts * LANGUAGES // len(counts), _FEWEST_TEXTS))
+        landmarks = max(landmarks * LANGUAGES // len(counts), 1)
     share = F.element_at(F.create_map(*[F.lit(x) for r in counts for x in (r["lang"], min(1.0, texts / r["count"]))]), F.col("lang"))
     draw = F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1 << 30)) / float(1 << 30)
-    chosen = labelled.where(F.col("lang").isin([r["lang"] for r in counts]) & (draw < share))
+    chosen = labelled.where(draw < share)
     rows = [
         (r["lang"], np.array(r["g"], np.int32))
         for r in chosen.select("lang", "doc_id", arrow_udf(_grams_of, "array<int>")("text").alias("g")).orderBy("lang", F.xxhash64("doc_id")).collect()
         if r["g"]
     ]
-    languages = sorted({name for name, _ in rows})
+    by_language: dict[str, list[np.ndarray]] = {}
+    for name, own in rows:
+        by_language.setdefault(name, []).append(own)
+    languages = sorted(by_language)
     if not languages:
         return LanguageModel([])
-    marks = [g for name in languages for g in [g for own, g in rows if own == name][:landmarks]]
+    marks = [g for name in languages for g in by_language[name][:landmarks]]
     column = np.full(_GRAMS, -1, np.int32)
     known = np.unique(np.concatenate(marks))
     column[known] = np.arange(len(known))
@@ -137,10 +148,11 @@ def fit_language(documents: DataFrame, texts: int = TEXTS, landmarks: int = LAND
     values, vectors = np.linalg.eigh((among + among.T) / 2)
     strong = values > 1e-6 * values.max()
     root = vectors[:, strong] / np.sqrt(values[strong])
-    mapped = model.kernel([g for _, g in rows]).astype(np.float64) @ root
-    target = np.array([[float(name == own) for name in languages] for own, _ in rows])
-    weight = 1 / target.sum(axis=0)[target.argmax(axis=1)]  # rare languages count as much as frequent ones
-    solved = np.linalg.solve(mapped.T @ (mapped * weight[:, None]) + RIDGE * np.eye(mapped.shape[1]) / len(languages), mapped.T @ (target * weight[:, None]))
+    mapped = [model.kernel(by_language[name]).astype(np.float64) @ root for name in languages]
+    # Each text weighs 1 / the texts of its language: rare languages count as much as frequent ones.
+    among = sum(m.T @ m / len(m) for m in mapped)
+    target = np.stack([m.mean(axis=0) for m in mapped], axis=1)
+    solved = np.linalg.solve(among + RIDGE * np.eye(len(among)) / len(languages), target)
     model.weights = (root @ solved).astype(np.float32)
     return model
 

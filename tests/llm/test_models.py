@@ -40,6 +40,17 @@ def test_language_of_odd_texts(spark, many):
     assert {r.lang_pred for r in predict_language(odd, nothing).collect()} == {"und"}
 
 
+def test_every_labelled_language_is_learned(spark):
+    r = random.Random(2)
+    words = {f"l{n:03}": ["".join(r.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(8)] for n in range(150)}
+    rows = [(i, " ".join(r.choices(words[lang], k=20)), lang) for i, lang in enumerate(sorted(words) * 8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = fit_language(docs)
+    assert model.languages == sorted(words)
+    found = predict_language(docs, model).join(docs, "doc_id")
+    assert found.where("lang = lang_pred").count() >= 0.97 * len(rows)
+
+
 def test_quality_of_held_out_documents(spark):
     folder = f"{data_root()}/sf0.1"
     documents, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
