@@ -17,11 +17,17 @@ from cohortlens.llm.columns import document_key, free_name, table
 LINES = 3
 #: One or two lines with so many words are a window of their own.
 LONG_PASSAGE_WORDS = 50
+_BLANKS = " \t\n\r\v\f"
 
 
 def _words(line: Column) -> Column:
-    """The number of words of a line, by the blanks between them."""
-    return F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
+    """The number of words of a trimmed line, by the runs of ASCII white space between them."""
+    return F.size(F.split(line, f"[{_BLANKS}]+"))
+
+
+def _trimmed(text: Column) -> Column:
+    """The text without ASCII white space at its ends."""
+    return F.trim(text, F.lit(_BLANKS))
 
 
 def _windows(lines: int, long_words: int) -> Column:
@@ -59,9 +65,9 @@ def repeated_lines(documents: DataFrame, lines: int = LINES, long_words: int = L
     """``doc_key`` and ``removed``, the sorted numbers (from 0) of the lines to remove, where there are any.
 
     Rows that repeat with id and text count as one document.  A null id comes
-    first in the order.  Blanks around a line don't matter.
+    first in the order.  White space around a line doesn't matter.
     """
-    line = F.transform(F.split(F.col("text"), "\n"), lambda t, i: F.struct(i.alias("i"), F.trim(t).alias("t"), _words(t).alias("w")))
+    line = F.transform(F.split(F.col("text"), "\n"), lambda t, i: F.struct(i.alias("i"), _trimmed(t).alias("t"), _words(_trimmed(t)).alias("w")))
     kept = F.filter(line, lambda x: x["t"] != "")
     docs = documents.select(document_key().alias("doc_key"), "doc_id", kept.alias("l"))
     windows = docs.select("doc_key", "doc_id", F.explode(_windows(lines, long_words)).alias("w")).select("doc_key", "doc_id", "w.*")
@@ -86,7 +92,7 @@ def remove_repeated_lines(documents: DataFrame, lines: int = LINES, long_words:
     found = repeated_lines(documents, lines, long_words).select(F.col("doc_key").alias(key), F.col("removed").alias(removed))
     joined = _without(documents.withColumn(key, document_key()).join(found, key, "left"), removed, left)
     return (
-        joined.where(F.col(removed).isNull() | (F.trim(F.translate(F.col(left), "\n", "")) != ""))
+        joined.where(F.col(removed).isNull() | (_trimmed(F.col(left)) != ""))
         .withColumn("text", F.col(left)).select(*documents.columns)
     )
 

@@ -80,3 +80,11 @@ def test_later_windows_are_removed(spark, documents):
 def test_repeated_rows_are_one_document(spark, documents):
     docs = documents([(3, "a\nb\nc"), (3, "a\nb\nc"), (None, "k\nl\nm"), (4, "k\nl\nm\nn")])
     assert sorted(r.text for r in remove_repeated_lines(docs).collect()) == ["a\nb\nc", "a\nb\nc", "k\nl\nm", "n"]
+
+
+def test_white_space_around_lines_and_between_words(spark, documents):
+    tabbed = "\t".join(f"w{i}" for i in range(50))
+    few = "  ".join(f"v{i}" for i in range(30))
+    docs = documents(["a\nb\nc\nd", "x\r\n\ta\r\nb\t\r\n\r\nc\r\ny", f"{tabbed}\np\nq\nr", f"s\nt\n{tabbed}\nu", f"{few}\ne\nf\ng", f"h\ni\n{few}\nj", "a\r\nb\r\nc\r\n\t"])
+    got = {r.doc_id: r.text for r in remove_repeated_lines(docs).collect()}
+    assert got[1] == "x\r\ny" and got[3] == "s\nt\nu" and got[5] == f"h\ni\n{few}\nj" and 6 not in got
