@@ -3,15 +3,17 @@
 How the documents are combined depends only on how many pieces there are of
 each length.  From that histogram (at most as many numbers as a sequence has
 tokens) the driver solves the configuration linear program: which combinations
-of lengths to use, and how often.  Multiplicative weights price the lengths, a
-knapsack dynamic program finds the combination that is worth most at those
-prices, and the fractional solution is rounded down; what is left over is
-placed by best fit.  Spark then numbers the pieces of each length and hands
+of lengths to use, and how often.  Multiplicative weights price the lengths, and
+a knapsack dynamic program finds for each length the combination with it that is
+worth most at those prices.  The fractional solution is rounded, and the program
+solved again for the pieces left over; the last of them are placed by best fit.
+Spark then numbers the pieces of each length and hands
 them to the places of the plan.
 """
 
 from __future__ import annotations
 
+import math
 import os
 import struct
 import zlib
@@ -30,7 +32,7 @@ from cohortlens.llm.columns import materialize, table
 SEQUENCE_TOKENS = 2048
 #: Id appended to every document.
 END_ID = 0
-#: Rounds of pricing; each adds at most one combination to the plan.
+#: Rounds of pricing in all; each adds at most one combination for each length.
 ROUNDS = 300
 LEARNING_RATE = 2.0
 
@@ -110,43 +112,44 @@ def tokenized_pieces(documents: DataFrame, tokenizer: str, size: int = SEQUENCE_
     return documents.select(F.col("doc_id").cast("long"), F.col("text")).mapInArrow(cut, schema)
 
 
-def _best_combination(prices: np.ndarray, size: int) -> Counter:
-    """The lengths, with repeats, that fit into ``size`` and are worth most (unbounded knapsack)."""
+def _best_choices(prices: np.ndarray, size: int) -> list[int]:
+    """For each room up to ``size``, a length to put there first so that the whole is worth most (unbounded knapsack).
+
+    Of lengths that are worth the same, it is the longest.
+    """
     worth, choice = np.zeros(size + 1), np.zeros(size + 1, np.int64)
-    backwards = np.zeros(size + 1)  # backwards[size - c] = worth[c]
+    longest_first = prices[::-1].copy()
     for room in range(1, size + 1):
-        total = prices[1 : room + 1] + backwards[size - room + 1 :]
+        total = longest_first[size - room : size] + worth[:room]
         best = int(total.argmax())
-        worth[room], choice[room] = total[best], best + 1
-        backwards[size - room] = worth[room]
-    used, room = Counter(), size
-    while room > 0:
-        if prices[choice[room]] > 0:  # what has no price only stands for room left empty
-            used[int(choice[room])] += 1
-        room -= int(choice[room])
-    return used
-
-
-def _combinations(counts: np.ndarray, size: int, rounds: int) -> list[tuple[Counter, float]]:
-    """A fractional cover of the histogram by combinations, by multiplicative weights."""
-    wanted = np.flatnonzero(counts)
-    demand = counts[wanted].astype(float)
-    covered, used = np.zeros(len(wanted)), {}
-    for _ in range(rounds):
+        worth[room], choice[room] = total[best], room - best
+    return choice.tolist()
+
+
+def _combinations(counts: np.ndarray, size: int, rounds: int) -> tuple[list[tuple[Counter, float]], int]:
+    """A fractional cover of the histogram by combinations, by multiplicative weights, and the rounds it took."""
+    wanted, demand = np.flatnonzero(counts), np.maximum(counts, 1).astype(float)
+    covered, used, done = np.zeros(size + 1), {}, 0
+    while done < rounds and (covered < counts).any():
+        done += 1
         # A length is worth its tokens, and less the more of its pieces are covered already.
         prices = np.zeros(size + 1)
-        prices[wanted] = wanted / size * np.exp(-LEARNING_RATE * covered / demand)
-        mix = _best_combination(prices, size)
-        lengths = np.array(sorted(mix))
-        index, need = np.searchsorted(wanted, lengths), np.array([mix[int(x)] for x in lengths])
-        step = float((demand[index] / need).min()) / 4  # a quarter of what the scarcest length allows
-        covered[index] += step * need
-        key = tuple(sorted(mix.items()))
-        used[key] = used.get(key, 0.0) + step
-        if (covered >= demand).all():
-            break
-    scale = max(1.0, float((covered / demand).max()))
-    return [(Counter(dict(k)), n / scale) for k, n in used.items()]
+        prices[wanted] = wanted / size * np.exp(-LEARNING_RATE * covered[wanted] / demand[wanted])
+        choices = _best_choices(prices, size)
+        for length in np.flatnonzero(covered < counts)[::-1].tolist():
+            if covered[length] >= counts[length]:  # by a combination of this round
+                continue
+            mix, room = Counter({length: 1}), size - length
+            while room > 0:
+                if prices[choices[room]] > 0:  # what has no price only stands for room left empty
+                    mix[choices[room]] += 1
+                room -= choices[room]
+            step = min(demand[n] / k for n, k in mix.items()) / 4  # a quarter of what the scarcest length allows
+            for n, k in mix.items():
+                covered[n] += step * k
+            key = tuple(sorted(mix.items()))
+            used[key] = used.get(key, 0.0) + step
+    return [(Counter(dict(k)), n) for k, n in used.items()], done
 
 
 def _best_fit(left: np.ndarray, size: int) -> list[tuple[Counter, int]]:
@@ -187,14 +190,20 @@ def plan_sequences(counts: np.ndarray, size: int = SEQUENCE_TOKENS, rounds: int
     if left[size]:
         plan.append((Counter({size: 1}), int(left[size])))
         left[size] = 0
-    if not left.any():
-        return plan
-    for mix, share in sorted(_combinations(left, size, rounds), key=lambda x: -x[1]):
-        copies = min(int(share), *(int(left[n]) // k for n, k in mix.items()))
-        if copies:
-            plan.append((mix, copies))
-            for n, k in mix.items():
-                left[n] -= k * copies
+    placed = True
+    while placed and rounds > 0 and left.any():
+        placed = False
+        shares, done = _combinations(left, size, rounds)
+        rounds -= done
+        for mix, share in sorted(shares, key=lambda x: -x[1]):
+            # Part of a sequence counts as a whole one if the combination leaves no room.
+            full = sum(n * k for n, k in mix.items()) == size
+            copies = min(math.ceil(share) if full else int(share), *(int(left[n]) // k for n, k in mix.items()))
+            if copies:
+                placed = True
+                plan.append((mix, copies))
+                for n, k in mix.items():
+                    left[n] -= k * copies
     return plan + _best_fit(left, size)
 
 
