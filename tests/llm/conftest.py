@@ -8,7 +8,7 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 
 def lower(text):
-    return re.sub("[A-Z]", lambda m: m[0].lower(), text)
+    return re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
 
 
 @pytest.fixture(scope="session")
