@@ -51,6 +51,7 @@ def label_copies(documents: DataFrame) -> DataFrame:
             .withColumn("next_group", F.monotonically_increasing_id()),
             "shared-runs",
         )
+        shared = shared.hint("merge")  # the shared runs grow with the corpus: joined by shuffle at every size
         goes_on = F.octet_length(run) == length
         alone = F.col(size).isNull()
         finished.append(
