@@ -25,6 +25,11 @@ def hour_boundaries(start: Column, end: Column) -> Column:
     return (days * 24 + F.hour(end) - F.hour(start)).cast("bigint")
 
 
+def seconds_between(start: Column, end: Column) -> Column:
+    """Time passed from ``start`` to ``end`` in seconds, exact to the microsecond and free of time zones."""
+    return (end - start).cast("interval second").cast("decimal(20,6)")
+
+
 @dataclass(frozen=True)
 class Window:
     """A window relative to each unit's anchor time ``t0``.

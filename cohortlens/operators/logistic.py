@@ -26,7 +26,7 @@ likelihood stands still (separation).
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -53,6 +53,7 @@ class LogitFit:
     n: int
     loglik: float
     iterations: int
+    events: int | None = None
 
     @property
     def std_errors(self) -> np.ndarray:
@@ -98,7 +99,7 @@ class _ModelState:
     flat: int = 0
 
 
-def _centred(df: DataFrame, columns: list[str]) -> tuple[np.ndarray, np.ndarray]:
+def centred(df: DataFrame, columns: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Mean and standard deviation of each column; 0 for the latter if it is constant."""
     if not columns:
         return np.empty(0), np.empty(0)
@@ -109,13 +110,55 @@ def _centred(df: DataFrame, columns: list[str]) -> tuple[np.ndarray, np.ndarray]
     return mean, np.where(sd > 1e-12 * np.abs(mean), sd, 0.0)
 
 
-def _to_original(p: int, mean: np.ndarray, sd: np.ndarray) -> np.ndarray:
+def to_original(p: int, mean: np.ndarray, sd: np.ndarray) -> np.ndarray:
     """The matrix that turns coefficients on centred and scaled columns into those on the columns."""
     t = np.diag(np.concatenate([[1.0], 1.0 / sd]))
     t[0, 1:p] = -mean / sd
     return t
 
 
+def sum_arrays(parts: DataFrame, key: str) -> dict[float, np.ndarray]:
+    """Element-wise sums of the ``stats`` arrays of each ``key``, added up in one task for each group of keys."""
+
+    def add_up(batches):
+        acc: dict[float, np.ndarray] = {}
+        for pdf in batches:
+            for k, stats in zip(pdf[key], pdf["stats"]):
+                acc[k] = acc.get(k, 0.0) + np.asarray(stats, dtype=float)
+        if acc:
+            yield pd.DataFrame({key: list(acc), "stats": [v.tolist() for v in acc.values()]})
+
+    summed = parts.select(key, "stats").repartition(key).mapInPandas(add_up, parts.select(key, "stats").schema).collect()
+    return {r[key]: np.array(r["stats"]) for r in summed}
+
+
+def maximise(evaluate: Callable[[np.ndarray], tuple[float, np.ndarray, np.ndarray]], size: int,
+             max_iter: int = 100, tol: float = 1e-10) -> tuple[np.ndarray, float, np.ndarray, int]:
+    """Newton-Raphson from zero for a concave function that ``evaluate`` returns with its gradient and information.
+
+    Returns the maximum, the value and the information there and the number of
+    steps.  Raises :class:`ModelFitError` if there is no unique finite maximum.
+    """
+    beta, step, before, flat = np.zeros(size), np.zeros(size), -math.inf, 0
+    for taken in range(max_iter):
+        value, gradient, information = evaluate(beta)
+        if value < before - 1e-9 * (1 + abs(before)):
+            step = step / 2  # too far
+            beta = beta - step
+            continue
+        d = np.sqrt(np.clip(np.diag(information), 0, None))
+        if np.any(d <= 0) or np.linalg.eigvalsh(information / np.outer(d, d))[0] <= 1e-10:
+            raise ModelFitError("the estimate is not unique or has no finite maximum")
+        step = np.linalg.solve(information, gradient)
+        if np.max(np.abs(step)) <= tol * (1 + np.max(np.abs(beta))):
+            return beta, value, information, taken
+        flat = flat + 1 if abs(value - before) <= 1e-12 * (1 + abs(value)) and np.max(np.abs(step)) > 1e-4 else 0
+        if flat >= 3:
+            break
+        before, beta = value, beta + step
+    raise ModelFitError("the likelihood has no finite maximum: the data are separated")
+
+
 def _stats_pass(
     df: DataFrame, outcome: str, columns: list[str], mean: np.ndarray, sd: np.ndarray,
     specs: list[tuple[int, list[int], np.ndarray]],
@@ -145,19 +188,10 @@ def _stats_pass(
         if acc:
             yield pd.DataFrame({"model": list(acc), "stats": [v.tolist() for v in acc.values()]})
 
-    def add_up(batches):
-        acc: dict[int, np.ndarray] = {}
-        for pdf in batches:
-            for m, stats in zip(pdf["model"], pdf["stats"]):
-                acc[m] = acc.get(m, 0.0) + np.asarray(stats, dtype=float)
-        if acc:
-            yield pd.DataFrame({"model": list(acc), "stats": [v.tolist() for v in acc.values()]})
-
     needed = [outcome] + columns
     schema = "model int, stats array<double>"
     per_part = df.select(*[F.col(c).cast("double") for c in needed]).mapInPandas(partition_stats, schema)
-    summed = per_part.repartition("model").mapInPandas(add_up, schema).collect()
-    return {r["model"]: np.array(r["stats"]) for r in summed}
+    return sum_arrays(per_part, "model")
 
 
 def fit_logistic_many(
@@ -176,14 +210,14 @@ def fit_logistic_many(
     """
     columns = sorted({c for feats in models for c in feats})
     col_index = {c: i for i, c in enumerate(columns)}
-    mean, sd = _centred(df, columns)
+    mean, sd = centred(df, columns)
     states = []
     for k, feats in enumerate(models):
         init = None if start is None else start[k]
         beta = np.zeros(len(feats) + 1)
         own = [col_index[c] for c in feats]
         if init is not None and np.all(sd[own] > 0):
-            beta = np.linalg.solve(_to_original(len(beta), mean[own], sd[own]), np.asarray(init, dtype=float))
+            beta = np.linalg.solve(to_original(len(beta), mean[own], sd[own]), np.asarray(init, dtype=float))
         states.append(_ModelState(list(feats), beta))
 
     for iteration in range(max_iter + 1):
@@ -253,7 +287,7 @@ def fit_logistic_many(
             results.append(ModelFitError("information matrix is not positive definite"))
             continue
         own = [col_index[c] for c in s.features]
-        back = _to_original(len(s.beta), mean[own], sd[own])
+        back = to_original(len(s.beta), mean[own], sd[own])
         results.append(
             LogitFit([INTERCEPT] + s.features, back @ s.beta, back @ cov @ back.T, s.n, s.loglik, s.iterations)
         )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.text import contains_any, starts_with_any
 from cohortlens.functions.timewin import BASELINE, UP_TO_BASELINE_END
-from cohortlens.operators.windowed import select_dictionary, window_flags
+from cohortlens.operators.windowed import attach_to_units, select_dictionary, window_flags, window_join
 from cohortlens.sources.tables import SourceTables
 
 # Drug-name terms (lower-case substrings) of the order-based flags.
@@ -56,6 +56,25 @@ SUMMARY_COLUMNS = {
     "ptt_min": "ptt",
     "urineoutput": "urine_output_24h",
 }
+# Laboratory covariate -> lower-cased label of its results in the dictionary.
+LAB_LABELS = {
+    "creatinine": "creatinine",
+    "bun": "urea nitrogen",
+    "platelet": "platelet count",
+    "wbc": "white blood cells",
+    "rdw": "rdw",
+    "hemoglobin": "hemoglobin",
+    "hematocrit": "hematocrit",
+    "glucose": "glucose",
+    "calcium": "calcium, total",
+    "bicarbonate": "bicarbonate",
+    "sodium": "sodium",
+    "potassium": "potassium",
+    "chloride": "chloride",
+    "inr": "inr(pt)",
+    "pt": "pt",
+    "ptt": "ptt",
+}
 DIABETES_ITEMS = ["diabetes_without_cc", "diabetes_with_cc"]
 
 COVARIATE_COLUMNS = [
@@ -157,6 +176,25 @@ def infusion_flags(cohort: DataFrame, src: SourceTables, which=None) -> DataFram
     )
 
 
+def first_recorded_labs(cohort: DataFrame, src: SourceTables) -> DataFrame:
+    """One row per cohort stay with the earliest positive first-day value of each laboratory covariate.
+
+    Results belong to the patient, whatever the admission; of values charted at the
+    same time the lowest counts.  One scan of the lab table and one join feed all columns.
+    """
+    labs = select_dictionary(
+        src["labevents"].select("subject_id", "itemid", "charttime", "valuenum").filter((F.col("valuenum") > 0) & ~F.isnan("valuenum")),
+        src["d_labitems"],
+        F.lower("label").isin(list(LAB_LABELS.values())),
+        attach={"lab": F.lower("label")},
+    )
+    joined = window_join(cohort, labs, "subject_id", "charttime", BASELINE)
+    first = joined.groupBy("stay_id").agg(
+        *[F.min(F.when(F.col("lab") == label, F.struct("charttime", "valuenum"))).alias(name) for name, label in LAB_LABELS.items()]
+    )
+    return attach_to_units(cohort, first.select("stay_id", *[F.col(name)["valuenum"].alias(name) for name in LAB_LABELS]))
+
+
 def cabg_flag(cohort: DataFrame, procedures: DataFrame, procedure_titles: DataFrame) -> DataFrame:
     """1 if the admission has a procedure whose dictionary title mentions bypass surgery.
 

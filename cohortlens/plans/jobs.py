@@ -19,9 +19,12 @@ from cohortlens.operators.medians import approx_medians_of, medians_of
 from cohortlens.plans import analysis as A
 from cohortlens.plans import cohort as C
 from cohortlens.plans import covariates as V
+from cohortlens.plans import estimates as M
 from cohortlens.plans import exposure as E
+from cohortlens.plans import staging as K
 from cohortlens.plans import statistics as S
 from cohortlens.plans.study import Study
+from cohortlens.session import materialize
 from cohortlens.sources.tables import COHORT_SOURCES, SourceTables
 from cohortlens.sources.tables import required_columns_check as _required_columns_check
 
@@ -101,6 +104,11 @@ def attrition_step_count(spark: SparkSession, folder: str, k: int = DEFAULT_FUNN
     return C.attrition_step_count(_study(spark, folder).flagged, k)
 
 
+def creatinine_kidney_stages(spark: SparkSession, folder: str) -> DataFrame:
+    """Kidney injury stages of every ICU stay from raw creatinine results."""
+    return K.creatinine_kidney_stages(SourceTables(spark, folder))
+
+
 # ----- exposure and outcome -------------------------------------------------------
 
 def beta_blocker_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,6 +127,12 @@ def exposure_flags(spark: SparkSession, folder: str) -> DataFrame:
     return st.store_stage("exposure", st.exposure)
 
 
+def exposure_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours of the first ICU day with a beta-blocker infusion, for each cohort stay."""
+    st = _study(spark, folder)
+    return E.exposure_hours(st.cohort, st.src)
+
+
 def incident_aki_outcome(spark: SparkSession, folder: str) -> DataFrame:
     """Derive and store the outcome table (stage ``outcome``)."""
     st = _study(spark, folder)
@@ -182,6 +196,12 @@ def baseline_rdw_min(spark: SparkSession, folder: str) -> DataFrame:
     return C.windowed_lab_minimum(st.cohort, st.src, "rdw", "rdw_min")
 
 
+def first_recorded_labs(spark: SparkSession, folder: str) -> DataFrame:
+    """Earliest first-day value of each laboratory covariate, for each cohort stay."""
+    st = _study(spark, folder)
+    return V.first_recorded_labs(st.cohort, st.src)
+
+
 def baseline_covariates(spark: SparkSession, folder: str) -> DataFrame:
     """Assemble and store the covariate table (stage ``covariates``)."""
     st = _study(spark, folder)
@@ -338,6 +358,41 @@ def main_adjusted_estimate(spark: SparkSession, folder: str) -> DataFrame:
     return S.adjusted_odds_ratio(st.matched_frame, st.selected)
 
 
+def weighted_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    """Exposure effect on the whole cohort by inverse probability weights."""
+    st = _study(spark, folder)
+    return M.weighted_estimate(st.scored, st.filled)
+
+
+def paired_odds_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    """The main estimate with a standard error that respects the matched pairs."""
+    st = _study(spark, folder)
+    return M.paired_odds_ratio(st.matched_frame, st.selected)
+
+
+def resampled_interval(spark: SparkSession, folder: str) -> DataFrame:
+    """Interval of the main estimate from random resamples of the matched pairs."""
+    st = _study(spark, folder)
+    return M.resampled_interval(st.matched_frame, st.selected)
+
+
+def adjusted_hazard_ratio(spark: SparkSession, folder: str, covariates: list[str] | None = None) -> DataFrame:
+    """Exposure hazard ratio on the matched sample (default: adjusted for the selected confounders)."""
+    st = _study(spark, folder)
+    rows = materialize(st.matched_frame.join(st.frame.select("stay_id", M.FOLLOW_UP_HOURS), "stay_id"), "followed")
+    return M.adjusted_hazard_ratio(rows, st.selected if covariates is None else covariates)
+
+
+def aki_free_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of stays free of kidney injury by hour of follow-up, for exposed and unexposed stays."""
+    return M.event_free_survival(_study(spark, folder).frame)
+
+
+def exposure_type_association(spark: SparkSession, folder: str) -> DataFrame:
+    """Odds ratio of kidney injury for each beta-blocker type in the matched sample."""
+    return M.exposure_type_association(_study(spark, folder).matched_frame)
+
+
 def subgroup_analysis(spark: SparkSession, folder: str) -> DataFrame:
     return S.subgroup_analysis(_study(spark, folder).matched_frame)
 
