@@ -42,10 +42,9 @@ def _bucket_splits(scores: DataFrame, col: str, buckets: int) -> list[float]:
     return [-math.inf] + inner + [math.inf]
 
 
-def default_buckets(spark, n_scores: int, rows_per_bucket: int = 50_000) -> int:
-    """Enough buckets to spread distinct scores over the shuffle partitions."""
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, min(parts, math.ceil(n_scores / rows_per_bucket)))
+def default_buckets(n_scores: int, rows_per_bucket: int = 50_000) -> int:
+    """Enough buckets that none outgrows a task, however many distinct scores there are."""
+    return max(1, math.ceil(n_scores / rows_per_bucket))
 
 
 def nearest_control(
@@ -69,7 +68,7 @@ def nearest_control(
 
     if buckets is None:
         n = controls.count() + treated_scores.count()
-        buckets = default_buckets(scored.sparkSession, n)
+        buckets = default_buckets(n)
     splits = _bucket_splits(controls.select("s").unionByName(treated_scores), "s", buckets)
     if len(splits) > 2:
         bucketizer = Bucketizer(splits=splits, inputCol="s", outputCol="b")

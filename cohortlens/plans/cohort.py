@@ -219,8 +219,8 @@ def cohort_flags(src: SourceTables, only_stays: DataFrame | None = None) -> Data
     sepsis = sepsis_population(src["sepsis3"]).select("stay_id", "sofa_at_sepsis_onset")
     population = stays.join(sepsis, "stay_id", "inner")
 
-    creat = baseline_creatinine(stays, src)
-    egfr = baseline_egfr(stays, creat)
+    creat = baseline_creatinine(population, src)
+    egfr = baseline_egfr(population, creat)
     dialysis = baseline_dialysis_flag(population, src["rrt"])
     staging = kidney_staging_flags(population, src["kdigo_stages"])
 
