@@ -25,10 +25,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     before = None
     while True:
         around = _both_ways(current)
-        least = around.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+        # Minima are stored, so that Spark can split the join where a node has very many links.
+        least = materialize(around.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m")), "least-neighbours").hint("merge")
         large = around.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         smaller = large.where("a > b")
-        least = smaller.groupBy("a").agg(F.min("b").alias("m"))
+        least = materialize(smaller.groupBy("a").agg(F.min("b").alias("m")), "least-neighbours").hint("merge")
         small = smaller.join(least, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         current = materialize(small.unionByName(least.select("a", F.col("m").alias("b"))).distinct(), "links")
         now = current.agg(F.count("*"), F.sum(F.hash("a", "b").cast("long"))).first()

@@ -7,8 +7,9 @@ densification).  Four bins make a band; documents that agree in a band meet in
 a bucket.  A bucket links its members only to its centres, so there are at most
 two candidate pairs for each member.  One centre is the document that meets the
 most others, as a text does from which copies were made; the other is drawn, in
-three different orders, so that a pair isn't lost because one centre is unlike
-both.  Candidates are confirmed on the full shingle sets.
+three different orders.  Candidates are confirmed on the full shingle sets.  What
+is then still apart in a bucket is compared with each other, so that every pair
+that shares one is either connected or found to be unlike.
 
 Documents with equal shingle sets count as one class throughout, so a large
 group of copies costs no more than one document.
@@ -134,21 +135,38 @@ def _similar_udf(width: int, similarity: float):
     return arrow_udf(similar, "boolean")
 
 
-def _candidates(classes: DataFrame) -> DataFrame:
-    """Distinct pairs of classes that share a bucket with one of them as a centre of it."""
+def _candidates(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Members of buckets that have several, and distinct pairs of a member and a centre of its bucket."""
     members = classes.select("node", F.explode("bands").alias("bucket"))
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    # Sizes and centres are stored, so that Spark can split the joins where a bucket has very many members.
+    sizes = materialize(members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket-sizes").hint("merge")
     shared = materialize(members.join(sizes, "bucket"), "shared-buckets")
     # A text from which many copies were made meets more of them than they meet each other.
     company = shared.groupBy("node").agg(F.sum("n").alias("company"))
     order = F.element_at(F.array(*[F.lit(x) for x in _ORDERS]), (F.pmod("bucket", F.lit(len(_ORDERS))) + 1).cast("int"))
-    centres = shared.join(company, "node").groupBy("bucket").agg(
-        F.max(F.struct("company", "node"))["node"].alias("original"), F.min(F.col("node").bitwiseXOR(order)).alias("least")
-    )
+    centres = materialize(
+        shared.join(company, "node").groupBy("bucket").agg(
+            F.max(F.struct("company", "node"))["node"].alias("original"), F.min(F.col("node").bitwiseXOR(order)).alias("least")
+        ),
+        "bucket-centres",
+    ).hint("merge")
     pairs = shared.select("node", "bucket").join(centres, "bucket").select(
         "node", F.explode(F.array("original", F.col("least").bitwiseXOR(order))).alias("centre")
     )
-    return pairs.where("node != centre").select(F.greatest("node", "centre").alias("node"), F.least("node", "centre").alias("centre")).distinct()
+    return shared.select("node", "bucket"), _each_once(pairs.where("node != centre"))
+
+
+def _each_once(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.greatest("node", "centre").alias("node"), F.least("node", "centre").alias("centre")).distinct()
+
+
+def _still_apart(shared: DataFrame, roots: DataFrame) -> DataFrame:
+    """Pairs that share a bucket but not a component; none inside a component, however large it is."""
+    placed = materialize(shared.join(roots.hint("merge"), "node", "left").select("node", "bucket", F.coalesce("root", "node").alias("root")), "placed-members")
+    mixed = materialize(placed.groupBy("bucket").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a < b").select("bucket"), "mixed-buckets")
+    members = materialize(placed.join(mixed.hint("merge"), "bucket"), "mixed-members").hint("merge")
+    others = members.select("bucket", F.col("node").alias("centre"), F.col("root").alias("other_root"))
+    return _each_once(members.join(others, "bucket").where("root < other_root"))
 
 
 def near_duplicates(documents: DataFrame, width: int = SHINGLE_WORDS, similarity: float = SIMILARITY) -> DataFrame:
@@ -170,17 +188,28 @@ def near_duplicates(documents: DataFrame, width: int = SHINGLE_WORDS, similarity
         .agg(F.min("doc_key").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")),
         "shingle-sets",
     )
-    pairs = materialize(_candidates(classes), "candidates")
+    shared, pairs = _candidates(classes)
+    pairs = materialize(pairs, "candidates")
     wanted = pairs.select(F.col("node").alias("doc_key")).unionByName(pairs.select(F.col("centre").alias("doc_key"))).distinct()
     # These keys grow with the corpus: joined by shuffle at every size, never broadcast.
-    bodies = texts.select("doc_key", "body").join(wanted.hint("merge"), "doc_key", "left_semi").dropDuplicates(["doc_key"])
-    linked = (
-        pairs.join(bodies.select(F.col("doc_key").alias("centre"), F.col("body").alias("centre_body")).hint("merge"), "centre")
-        .join(bodies.select(F.col("doc_key").alias("node"), "body").hint("merge"), "node")
-        .where(_similar_udf(width, similarity)("body", "centre_body"))
-        .select(F.col("node").alias("a"), F.col("centre").alias("b"))
+    bodies = materialize(
+        texts.select("doc_key", "body").join(wanted.hint("merge"), "doc_key", "left_semi").dropDuplicates(["doc_key"]), "candidate-texts"
     )
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        return materialize(
+            pairs.join(bodies.select(F.col("doc_key").alias("centre"), F.col("body").alias("centre_body")).hint("merge"), "centre")
+            .join(bodies.select(F.col("doc_key").alias("node"), "body").hint("merge"), "node")
+            .where(_similar_udf(width, similarity)("body", "centre_body"))
+            .select(F.col("node").alias("a"), F.col("centre").alias("b")),
+            "similar-pairs",
+        )
+
+    linked = confirmed(pairs)
     roots = connected_components(linked)
+    more = confirmed(_still_apart(shared, roots).join(pairs.hint("merge"), ["node", "centre"], "left_anti"))
+    if not more.isEmpty():
+        roots = connected_components(linked.unionByName(more))
     rooted = signed.where("n_shingles > 0").select("doc_key", "doc_id", "n_shingles", "set_id").join(
         classes.select("set_id", "node").join(roots, "node", "left").select("set_id", F.coalesce("root", "node").alias("root")), "set_id"
     )
