@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.columns import document_key, free_name, table
+from cohortlens.llm.columns import document_key, free_name, materialize, table
 
 LINES = 3
 #: One or two lines with so many words are a window of their own.
@@ -72,10 +72,11 @@ def repeated_lines(documents: DataFrame, lines: int = LINES, long_words: int = L
     docs = documents.select(document_key().alias("doc_key"), "doc_id", kept.alias("l"))
     windows = docs.select("doc_key", "doc_id", F.explode(_windows(lines, long_words)).alias("w")).select("doc_key", "doc_id", "w.*")
     place = F.struct("doc_id", "doc_key", "first")
-    repeated = (
-        windows.groupBy("h", "h2").agg(F.count("*").alias("n"), F.min(place).alias("kept"))
-        .where("n > 1").select("h", "h2", "kept")
-    )
+    # Stored, so that Spark can split the join where very many documents share a passage.
+    repeated = materialize(
+        windows.groupBy("h", "h2").agg(F.count("*").alias("n"), F.min(place).alias("kept")).where("n > 1").select("h", "h2", "kept"),
+        "repeated-windows",
+    ).hint("merge")
     later = windows.join(repeated, ["h", "h2"]).where(~F.col("kept").eqNullSafe(place))
     return later.groupBy("doc_key").agg(
         F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.sequence("first", "last"))))).alias("removed")
