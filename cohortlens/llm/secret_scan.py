@@ -4,6 +4,7 @@ Every text is a blob, named by its SHA-256.  The ledger holds one row for each
 blob and rule version that was scanned, with the places found.  A scan reads
 only blobs that a rule version has not seen, however many documents or earlier
 versions of them hold the same text, and joins the findings back to all of them.
+Ids are compared first, so that texts stay where they are when few are new.
 Only DataFrame operations are used.
 """
 
@@ -15,7 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm.columns import folder_of, table
+from cohortlens.llm.columns import document_key, folder_of, materialize, table
 
 
 @dataclass(frozen=True)
@@ -77,15 +78,18 @@ def _blob_id() -> Column:
 def scan_new_blobs(documents: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -> None:
     """Scan each distinct text for the rule versions that have not seen it, and enter the findings."""
     spark = documents.sparkSession
+    names = F.array(*[F.lit(r.name) for r in rules])
     seen = read_ledger(spark, ledger).groupBy("blob_id").agg(F.collect_set("rule").alias("seen"))
+    # Copies are reduced to one document by their ids alone; only the keys of texts to scan go on.
+    ids = documents.select(_blob_id().alias("blob_id"), document_key().alias("doc_key")).groupBy("blob_id").agg(F.min("doc_key").alias("doc_key"))
+    missing = F.array_except(names, F.coalesce("seen", F.array().cast("array<string>")))
+    unseen = materialize(ids.join(seen, "blob_id", "left").select("doc_key", missing.alias("missing")).where(F.size("missing") > 0), "unseen-texts")
     blobs = (
-        documents.select(_blob_id().alias("blob_id"), F.coalesce("text", F.lit("")).alias("body"))
-        .join(seen, "blob_id", "left")
-        .where(F.size(F.array_except(F.array(*[F.lit(r.name) for r in rules]), F.coalesce("seen", F.array().cast("array<string>")))) > 0)
-        .groupBy("blob_id").agg(F.first("body").alias("body"), F.first("seen").alias("seen"))
+        documents.select(document_key().alias("doc_key"), F.coalesce("text", F.lit("")).alias("body"))
+        .join(unseen, "doc_key").select(F.sha2("body", 256).alias("blob_id"), "body", "missing")
     )
     for i, rule in enumerate(rules):
-        new = F.coalesce(~F.array_contains("seen", rule.name), F.lit(True))
+        new = F.array_contains("missing", rule.name)
         blobs = blobs.withColumn(f"m{i}", F.when(new, F.regexp_extract_all("body", F.lit(rule.pattern), F.lit(0))))
     found = []
     for i, rule in enumerate(rules):
@@ -94,13 +98,14 @@ def scan_new_blobs(documents: DataFrame, ledger: str, rules: tuple[Rule, ...] =
         blobs = blobs.withColumn(f"v{i}", value).withColumn(f"b{i}", F.when(any_, F.split("body", rule.pattern)))
         found.append(F.struct(F.lit(rule.name).alias("rule"), F.when(whole.isNotNull(), _places(rule, whole, F.col(f"v{i}"), F.col(f"b{i}"))).alias("spans")))
     rows = blobs.select("blob_id", F.explode(F.array(*found)).alias("f")).select("blob_id", "f.*").where("spans IS NOT NULL")
-    rows.write.mode("append").parquet(ledger)
+    rows.write.mode("append").parquet(ledger)  # a row that repeats with its id may enter its findings twice
 
 
 def find_secrets(documents: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """``doc_id`` and ``secrets`` (kind, start and end, by start and then by the order of the rules) of every row.
 
-    Places count code points, the end is exclusive.  A null text is empty.
+    Places count code points, the end is exclusive.  A null text is empty.  Repeated
+    rows each get the same secrets, and an empty table has no rows.
     """
     scan_new_blobs(documents, ledger, rules)
     order = F.create_map(*[x for i, r in enumerate(rules) for x in (F.lit(r.name), F.lit(i))])
