@@ -17,6 +17,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ from cohortlens.llm.columns import materialize, table
 NEAREST = 5
 #: Vectors that the tree is fitted on, children of a node, and sample vectors below which a node is a leaf.
 SAMPLE, BRANCHES, LEAF = 50_000, 16, 256
+#: The fewest sample vectors of a leaf when the table is much larger than the sample.
+LEAST_IN_LEAF = 16
 #: Queries compared with all rows to calibrate, and the share of true neighbours to reach.
 CALIBRATION_QUERIES, RECALL = 200, 0.97
 _VECTOR_BLOCK, _QUERY_BLOCK = 1024, 128
@@ -44,14 +47,15 @@ class Tree:
 
     nodes: list[tuple[np.ndarray, list[int]] | int] = field(default_factory=list)
     leaves: int = 0
+    leaf: int = LEAF
 
     def grow(self, x: np.ndarray, random: np.random.Generator) -> int:
         """Add the subtree for the sample vectors ``x``; returns its number."""
         here = len(self.nodes)
         self.nodes.append(self.leaves)
         groups = None
-        if len(x) > LEAF:
-            centres = x[random.choice(len(x), min(BRANCHES, -(-len(x) // LEAF)), replace=False)]
+        if len(x) > self.leaf:
+            centres = x[random.choice(len(x), min(BRANCHES, -(-len(x) // self.leaf)), replace=False)]
             for _ in range(8):
                 nearest = (x @ centres.T).argmax(axis=1)
                 groups = [x[nearest == i] for i in range(len(centres))]
@@ -103,21 +107,25 @@ def _slices(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
 
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
-    """Distinct (``vec_id``, ``v``) rows that have a direction; of several lengths, only the most frequent one's."""
+    """Distinct (``vec_id``, ``v``) rows that have a direction."""
     good = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("v", lambda x: x != 0)
-    rows = embeddings.select("vec_id", F.col("embedding").cast("array<double>").alias("v")).where("vec_id IS NOT NULL AND v IS NOT NULL").where(good)
-    size = rows.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return rows.where(F.size("v") == (size.n if size else 0)).distinct()
+    rows = embeddings.select("vec_id", F.col("embedding").cast("array<double>").alias("v")).where("vec_id IS NOT NULL AND v IS NOT NULL")
+    return rows.where(good).distinct()
 
 
 def fit_tree(vectors: DataFrame, sample: int = SAMPLE) -> Tree:
-    """The tree over a sample of the vectors, drawn by their hashes before any are sorted."""
+    """The tree over a sample of the vectors, drawn by their hashes before any are sorted.
+
+    A leaf holds fewer vectors of the sample the smaller its share is, so that leaves
+    don't fill up as the table grows, until one holds LEAST_IN_LEAF of them.
+    """
     drawn = F.xxhash64("vec_id", "v")
-    share = min(1.0, (sample + 10 * sample**0.5) / max(vectors.count(), 1))
+    rows = max(vectors.count(), 1)
+    share = min(1.0, (sample + 10 * sample**0.5) / rows)
     few = vectors.where(F.abs(drawn.cast("double")) <= share * 2.0**63)
-    rows = few.orderBy(drawn).limit(sample).select("v").toArrow().column("v").combine_chunks()
-    tree = Tree()
-    tree.grow(_unit(_matrix(rows)), np.random.default_rng(5))
+    drawn_rows = few.orderBy(drawn).limit(sample).select("v").toArrow().column("v").combine_chunks()
+    tree = Tree(leaf=max(LEAST_IN_LEAF, min(LEAF, LEAF * sample // rows)))
+    tree.grow(_unit(_matrix(drawn_rows)), np.random.default_rng(5))
     return tree
 
 
@@ -225,11 +233,19 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column, k: int = NEAREST
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the cosine
     in double precision; ties go to the smaller id.  Vectors that are null, zero
     or not finite take no part; a query without any other row has no result.
-    A repeated id with different vectors counts with its nearest.
+    A repeated id with different vectors counts with its nearest.  Vectors of
+    different lengths are searched apart, each among those of its own length.
     """
     vectors = materialize(usable_vectors(embeddings), "vectors")
-    if vectors.isEmpty():
+    lengths = [r.n for r in vectors.select(F.size("v").alias("n")).distinct().orderBy("n").collect()]
+    if not lengths:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    found = [_neighbours(vectors.where(F.size("v") == n), is_query, k, recall) for n in lengths]
+    return found[0] if len(found) == 1 else _ranked(reduce(DataFrame.unionByName, found).drop("rank"), k)
+
+
+def _neighbours(vectors: DataFrame, is_query: Column, k: int, recall: float) -> DataFrame:
+    """The search among vectors of one length."""
     tree = fit_tree(vectors)
     # The query itself may be one of the copies, so one more than k is needed.
     copies = Window.partitionBy("v").orderBy("vec_id")

@@ -44,24 +44,12 @@ def test_copies_without_ids(documents):
     assert {(r.doc_id, r.keep_id, r.kept) for r in got if r.text == "y"} == {(None, 4, False), (4, 4, True)}
 
 
-def test_join_of_many_copies_is_split(spark, documents):
+def test_join_of_many_copies_is_split(documents, split_joins):
     """A third of the rows are copies of one text; the join that labels them must not leave them to one task."""
-    forced = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
-              "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k", "spark.sql.autoBroadcastJoinThreshold": "-1",
-              "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "8"}
-    before = {k: spark.conf.get(k, None) for k in forced}
-    texts = ["copy"] * 4000 + [f"text {i}" for i in range(8000)]
-    table = documents(texts).repartition(12)
-    try:
-        for k, v in forced.items():
-            spark.conf.set(k, v)
-        found = label_copies(table)
-        assert found.where("group_size = 4000 AND keep_id = 3999").count() == 4000
-        found.collect()
-        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
-    finally:
-        for k, v in before.items():
-            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    found = label_copies(documents(["copy"] * 4000 + [f"text {i}" for i in range(8000)]).repartition(12))
+    assert found.where("group_size = 4000 AND keep_id = 3999").count() == 4000
+    found.collect()
+    assert split_joins(found)
 
 
 def weights_by_hand(texts, target, longest, buckets=10_000):

@@ -52,6 +52,21 @@ def test_components_equal_a_comparison_of_all_pairs(spark, documents):
         assert len(got) == len(texts)
 
 
+def test_large_group_of_edited_copies_keeps_every_link(spark, documents):
+    """Copies drift from one another, so that many are only alike to a few others of their bucket."""
+    r = random.Random(21)
+    base = [f"w{r.randrange(500)}" for _ in range(120)]
+    texts = [" ".join(base)]
+    for _ in range(400):
+        words = r.choice(texts).split()
+        for _ in range(r.choice([6, 7, 9])):
+            words[r.randrange(len(words))] = f"w{r.randrange(500)}"
+        texts.append(" ".join(words))
+    got = near_duplicates(documents(texts), 2).collect()
+    want = components_by_hand(texts, 2)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == want and 3 < len({c for _, c in want.values()}) < 300
+
+
 def test_one_of_each_stays_with_its_columns(spark, documents):
     texts = edited_texts()
     docs = documents(texts).selectExpr("*", "'x' AS doc_key", "1 AS root")
@@ -77,6 +92,13 @@ def test_later_windows_are_removed(spark, documents):
     assert repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_passage_of_very_many_documents_is_split(documents, split_joins):
+    shared = "one\ntwo\nthree"
+    docs = documents([f"{shared}\nown {i}" if i % 3 else f"a {i}\nb {i}\nc {i}" for i in range(6000)]).repartition(8)
+    found = repeated_lines(docs)
+    assert len(found.collect()) == 3999 and split_joins(found)
+
+
 def test_repeated_rows_are_one_document(spark, documents):
     docs = documents([(3, "a\nb\nc"), (3, "a\nb\nc"), (None, "k\nl\nm"), (4, "k\nl\nm\nn")])
     assert sorted(r.text for r in remove_repeated_lines(docs).collect()) == ["a\nb\nc", "a\nb\nc", "k\nl\nm", "n"]
