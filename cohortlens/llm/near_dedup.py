@@ -7,9 +7,9 @@ densification).  Four bins make a band; documents that agree in a band meet in
 a bucket.  A bucket links its members only to its centres, so there are at most
 two candidate pairs for each member.  One centre is the document that meets the
 most others, as a text does from which copies were made; the other is drawn, in
-three different orders.  Candidates are confirmed on the full shingle sets.  What
-is then still apart in a bucket is compared with each other, so that every pair
-that shares one is either connected or found to be unlike.
+three different orders.  Candidates are confirmed on the full shingle sets.  Where
+a bucket's members are then still apart, they meet further centres, taken from its
+smallest components.
 
 Documents with equal shingle sets count as one class throughout, so a large
 group of copies costs no more than one document.
@@ -33,6 +33,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: A pair at a similarity of 0.8 shares none of the bands with a chance of 3 in a million.
 BANDS, ROWS = 24, 4
+#: Further centres of a bucket whose members are not all connected yet.
+MORE_CENTRES = 3
 #: Bits by which node keys are flipped before the smallest is taken as a bucket's centre.
 _ORDERS = (0, 0x5555555555555555, 0x3333333333333333)
 
@@ -160,13 +162,19 @@ def _each_once(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.greatest("node", "centre").alias("node"), F.least("node", "centre").alias("centre")).distinct()
 
 
-def _still_apart(shared: DataFrame, roots: DataFrame) -> DataFrame:
-    """Pairs that share a bucket but not a component; none inside a component, however large it is."""
+def _further_candidates(shared: DataFrame, roots: DataFrame) -> DataFrame:
+    """Pairs of bucket members with further centres, where a bucket still holds several components.
+
+    These centres come from the smallest components, such as a text that is alike to
+    one edited copy of a large group only: all others meet it.  There are at most
+    MORE_CENTRES pairs for each member, and none inside a component.
+    """
     placed = materialize(shared.join(roots.hint("merge"), "node", "left").select("node", "bucket", F.coalesce("root", "node").alias("root")), "placed-members")
-    mixed = materialize(placed.groupBy("bucket").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a < b").select("bucket"), "mixed-buckets")
-    members = materialize(placed.join(mixed.hint("merge"), "bucket"), "mixed-members").hint("merge")
-    others = members.select("bucket", F.col("node").alias("centre"), F.col("root").alias("other_root"))
-    return _each_once(members.join(others, "bucket").where("root < other_root"))
+    parts = placed.groupBy("bucket", "root").agg(F.count("*").alias("n"), F.min("node").alias("node"))
+    smallest = [F.min(F.struct("n", F.xxhash64("root", F.lit(i)), F.col("node").alias("centre"), F.col("root").alias("of"))) for i in range(MORE_CENTRES)]
+    chosen = parts.groupBy("bucket").agg(F.count("*").alias("parts"), F.array_distinct(F.transform(F.array(*smallest), lambda c: F.struct(c["centre"], c["of"]))).alias("c"))
+    centres = materialize(chosen.where("parts > 1").select("bucket", F.inline("c")), "further-centres").hint("merge")
+    return _each_once(placed.join(centres, "bucket").where("root != of"))
 
 
 def near_duplicates(documents: DataFrame, width: int = SHINGLE_WORDS, similarity: float = SIMILARITY) -> DataFrame:
@@ -207,7 +215,7 @@ def near_duplicates(documents: DataFrame, width: int = SHINGLE_WORDS, similarity
 
     linked = confirmed(pairs)
     roots = connected_components(linked)
-    more = confirmed(_still_apart(shared, roots).join(pairs.hint("merge"), ["node", "centre"], "left_anti"))
+    more = confirmed(_further_candidates(shared, roots).join(pairs.hint("merge"), ["node", "centre"], "left_anti"))
     if not more.isEmpty():
         roots = connected_components(linked.unionByName(more))
     rooted = signed.where("n_shingles > 0").select("doc_key", "doc_id", "n_shingles", "set_id").join(
