@@ -71,3 +71,5 @@ BASELINE = Window(start_hours=0, end_hours=24)
 FOLLOW_UP = Window(start_hours=24, include_start=False, end_at="icu_outtime")
 # Anything started up to the end of hour 24, however early.
 UP_TO_BASELINE_END = Window(start_hours=None, end_hours=24)
+# From ICU admission on, without an end.
+FROM_ADMISSION = Window(start_hours=0, end_hours=None)

@@ -7,7 +7,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from cohortlens.functions.text import contains_any
-from cohortlens.functions.timewin import BASELINE, seconds_between
+from cohortlens.functions.timewin import BASELINE, Window, seconds_between
 from cohortlens.operators.windowed import attach_to_units, select_dictionary, window_join
 from cohortlens.sources.tables import SourceTables
 
@@ -16,8 +16,8 @@ BETA_BLOCKER_TERMS = ["labetalol", "metoprolol", "esmolol"]
 EXPOSURE_COLUMNS = ["stay_id", "beta_blocker", "bb_labetalol", "bb_metoprolol", "bb_esmolol"]
 
 
-def beta_blocker_orders(cohort: DataFrame, prescriptions: DataFrame) -> DataFrame:
-    """Distinct (stay, lower-cased drug, start) of baseline beta-blocker orders.
+def beta_blocker_orders(cohort: DataFrame, prescriptions: DataFrame, window: Window = BASELINE) -> DataFrame:
+    """Distinct (stay, lower-cased drug, start) of beta-blocker orders started in the window.
 
     Orders belong to the hospital admission, so they are matched on
     ``hadm_id``; the term filter runs on the order table before the join.
@@ -25,12 +25,12 @@ def beta_blocker_orders(cohort: DataFrame, prescriptions: DataFrame) -> DataFram
     orders = prescriptions.select("hadm_id", "starttime", "drug").filter(
         contains_any(F.col("drug"), BETA_BLOCKER_TERMS)
     )
-    joined = window_join(cohort, orders, "hadm_id", "starttime", BASELINE)
+    joined = window_join(cohort, orders, "hadm_id", "starttime", window)
     return joined.select("stay_id", F.lower("drug").alias("drug_name"), "starttime").distinct()
 
 
-def beta_blocker_infusions(cohort: DataFrame, src: SourceTables) -> DataFrame:
-    """Distinct (stay, lower-cased item label, start) of baseline beta-blocker infusions."""
+def beta_blocker_infusions(cohort: DataFrame, src: SourceTables, window: Window = BASELINE) -> DataFrame:
+    """Distinct (stay, lower-cased item label, start) of beta-blocker infusions started in the window."""
     infusions = src["inputevents"].select("stay_id", "itemid", "starttime")
     infusions = select_dictionary(
         infusions,
@@ -39,7 +39,7 @@ def beta_blocker_infusions(cohort: DataFrame, src: SourceTables) -> DataFrame:
         attach={"drug_name": F.lower(F.col("label"))},
     )
     joined = window_join(
-        cohort, infusions.select("stay_id", "drug_name", "starttime"), "stay_id", "starttime", BASELINE
+        cohort, infusions.select("stay_id", "drug_name", "starttime"), "stay_id", "starttime", window
     )
     return joined.select("stay_id", "drug_name", "starttime").distinct()
 

@@ -17,12 +17,15 @@ from pyspark.sql import functions as F
 from cohortlens.operators.logistic import ModelFitError
 from cohortlens.operators.medians import approx_medians_of, medians_of
 from cohortlens.plans import analysis as A
+from cohortlens.plans import audit
 from cohortlens.plans import cohort as C
 from cohortlens.plans import covariates as V
 from cohortlens.plans import estimates as M
 from cohortlens.plans import exposure as E
+from cohortlens.plans import screening
 from cohortlens.plans import staging as K
 from cohortlens.plans import statistics as S
+from cohortlens.plans import trials
 from cohortlens.plans.study import Study
 from cohortlens.session import materialize
 from cohortlens.sources.tables import COHORT_SOURCES, SourceTables
@@ -139,6 +142,30 @@ def incident_aki_outcome(spark: SparkSession, folder: str) -> DataFrame:
     return st.store_stage("outcome", st.outcome)
 
 
+def missed_exposures(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders that mean a study drug but escape the search for its name."""
+    st = _study(spark, folder)
+    return screening.missed_exposures(st.cohort, st.exposure, st.src["prescriptions"])
+
+
+def daily_trials(spark: SparkSession, folder: str) -> DataFrame:
+    """Exposure and outcome of each cohort stay in the trial of each ICU day that it enters."""
+    st = _study(spark, folder)
+    return trials.daily_trials(st.cohort, st.src)
+
+
+def unlisted_confounders(spark: SparkSession, folder: str) -> DataFrame:
+    """Early drugs, infusions, lab tests and procedures, by the bias that each could cause."""
+    st = _study(spark, folder)
+    return screening.unlisted_confounders(st.cohort, st.exposure, st.outcome, st.src)
+
+
+def source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the faulty source rows (stage ``source_findings``) and count them by table and problem."""
+    st = _study(spark, folder)
+    return audit.audit_summary(st.store_stage("source_findings", audit.source_findings(st.src)))
+
+
 # ----- covariates ------------------------------------------------------------------
 
 def hypertension_flag(spark: SparkSession, folder: str) -> DataFrame:
