@@ -7,7 +7,7 @@ of lengths to use, and how often.  Multiplicative weights price the lengths, and
 a knapsack dynamic program finds for each length the combination with it that is
 worth most at those prices.  The fractional solution is rounded, and the program
 solved again for the pieces left over; the last of them are placed by best fit.
-Spark then numbers the pieces of each length and hands
+If best fit alone needs fewer sequences, its plan is taken.  Spark then numbers the pieces of each length and hands
 them to the places of the plan.
 """
 
@@ -207,6 +207,15 @@ def plan_sequences(counts: np.ndarray, size: int = SEQUENCE_TOKENS, rounds: int
     return plan + _best_fit(left, size)
 
 
+def fewest_sequences(counts: np.ndarray, size: int = SEQUENCE_TOKENS) -> list[tuple[Counter, int]]:
+    """The plan of the linear program, or that of best fit alone where it needs fewer sequences.
+
+    Rounding can cost the program its lead if there are many lengths with few pieces each.
+    """
+    plans = plan_sequences(counts, size), _best_fit(np.concatenate(([0], counts[1:])), size)
+    return min(plans, key=lambda plan: sum(copies for _, copies in plan))
+
+
 def _places(plan: list[tuple[Counter, int]]) -> dict[int, np.ndarray]:
     """For each length, rows of: first number, first sequence, pieces in each sequence, first offset."""
     found: dict[int, list[tuple[int, int, int, int]]] = {}
@@ -233,7 +242,7 @@ def pack_sequences(documents: DataFrame, tokenizer: str, size: int = SEQUENCE_TO
     counts = np.zeros(size + 1, np.int64)
     for row in by_part.groupBy("length").agg(F.sum("n").alias("n")).collect():
         counts[row.length] = row.n
-    places = _places(plan_sequences(counts, size))
+    places = _places(fewest_sequences(counts, size))
 
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = by_part.select("length", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
