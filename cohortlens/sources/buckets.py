@@ -37,9 +37,13 @@ class Snapshot:
 
 
 class BucketStore:
-    """Tables of one row per key under one root folder (any Hadoop-compatible path)."""
+    """Tables of one row per key under one root folder (any Hadoop-compatible path).
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
+    The number of buckets is fixed by the first commit.  Choose it so that a bucket of the largest
+    table makes one file of ordinary size; the default suits some millions of rows.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 32):
         self.spark, self.root, self.buckets = spark, root.rstrip("/"), buckets
 
     def latest(self) -> Snapshot:
