@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.plans.study import STAGE_LOGIC_VERSION, Study
+from cohortlens.sources.buckets import BucketStore
 from cohortlens.sources.stages import StageStore, files_fingerprint, fingerprint
 from cohortlens.sources.tables import COHORT_SOURCES
 from cohortlens.streaming import streams as S
@@ -30,6 +31,13 @@ def streaming_incident_aki(spark: SparkSession, folder: str) -> DataFrame:
     return S.maintain_outcome(spark, study.cohort, study.src.path("kdigo_stages"), store, progress)
 
 
+def stateful_incident_aki(spark: SparkSession, folder: str) -> DataFrame:
+    """The same outcome, with the events of each stay kept in Spark's streaming state."""
+    study = Study.shared(spark, folder)
+    store, progress = _state(study, "outcome-state", "kdigo_stages")
+    return S.maintain_outcome_in_state(spark, study.cohort, study.src.path("kdigo_stages"), BucketStore(spark, store.root), progress)
+
+
 def streaming_baseline_creatinine(spark: SparkSession, folder: str) -> DataFrame:
     """Baseline creatinine of every stay, from the lab results as a stream."""
     study = Study.shared(spark, folder)

@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.plans import cohort as C
+from cohortlens.plans import outcome as O
+from cohortlens.session import materialize
+from cohortlens.sources.buckets import BucketStore
 from cohortlens.sources.stages import StageStore
 from cohortlens.streaming import incremental as I
 
@@ -32,9 +35,10 @@ def _file_stream(spark: SparkSession, folder: str, files_per_batch: int) -> Data
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def _run(stream: DataFrame, handler, checkpoint: str) -> None:
+def _run(stream: DataFrame, handler, checkpoint: str, mode: str = "append") -> None:
     query = (
         stream.writeStream.foreachBatch(handler)
+        .outputMode(mode)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -50,6 +54,37 @@ def maintain_outcome(spark: SparkSession, cohort: DataFrame, kdigo_folder: str,
     return store.read("outcome")
 
 
+def maintain_outcome_in_state(spark: SparkSession, cohort: DataFrame, kdigo_folder: str, store: BucketStore,
+                              checkpoint: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Keep the incident kidney injury outcome current, with each stay's events in Spark's streaming state.
+
+    The state holds one small row per stay with an event: its first time and highest stage.  A batch
+    puts out the stays that it touches, and of the stored table only the buckets in which one of them
+    differs are written again.  Late rows count like all others, and repeated ones change nothing.
+    Stays without an event are in the table from the start, even if no staging row ever arrives.
+    """
+    name = "outcome"
+    stream = _file_stream(spark, kdigo_folder, files_per_batch)
+
+    def put(rows: DataFrame) -> None:
+        snapshot = store.latest()
+        if name in snapshot.tables:
+            rows = rows.exceptAll(store.read(snapshot, name))
+        rows = materialize(rows, "outcome-updates")
+        if not rows.isEmpty() or name not in snapshot.tables:
+            store.replace(snapshot, name, rows, rows, "stay_id")
+            store.commit(snapshot)
+
+    def handle(events: DataFrame, _id: int) -> None:
+        events = materialize(events, "touched-outcomes")
+        put(O.outcome_from_events(cohort.join(events, "stay_id", "left_semi"), events))
+
+    if name not in store.latest().tables:
+        put(O.outcome_from_events(cohort, O.aki_events(cohort, spark.createDataFrame([], stream.schema))))
+    _run(O.aki_events(cohort, stream), handle, checkpoint, mode="update")
+    return store.read(store.latest(), name)
+
+
 def maintain_baseline_creatinine(spark: SparkSession, stays: DataFrame, lab_dictionary: DataFrame,
                                  labs_folder: str, store: StageStore, checkpoint: str,
                                  files_per_batch: int = FILES_PER_BATCH) -> DataFrame:

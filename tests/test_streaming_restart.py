@@ -8,10 +8,13 @@ from cohortlens.plans import cohort as C
 from cohortlens.plans import outcome as O
 from cohortlens.plans.study import Study
 from cohortlens.session import require_checkpoint_dir
+from cohortlens.sources.buckets import BucketStore
 from cohortlens.sources.stages import StageStore
 from cohortlens.sources.tables import COHORT_SOURCES
 from cohortlens.streaming.incremental import fold_cohort_flags
-from cohortlens.streaming.streams import maintain_baseline_creatinine, maintain_exposure, maintain_funnel, maintain_outcome
+from cohortlens.streaming.streams import (
+    maintain_baseline_creatinine, maintain_exposure, maintain_funnel, maintain_outcome, maintain_outcome_in_state,
+)
 from tests.conftest import data_root
 
 CUTS = ["2140-01-01", "2160-01-01", "2175-01-01"]
@@ -89,3 +92,32 @@ def test_stay_that_leaves_the_population_leaves_table_and_funnel(spark):
     second = fold_cohort_flags(store, tables, {"sepsis3": corrected}, 2, changelog=f"{root}/changes")
     assert rows(second) == rows(first.where(F.col("stay_id") != gone))
     assert rows(funnel()) == rows(C.attrition_funnel(second))
+
+
+def test_outcome_in_streaming_state_with_late_and_repeated_rows(spark):
+    study = Study(spark, f"{data_root()}/sf0.01")
+    kdigo = study.src["kdigo_stages"]
+    root = f"{require_checkpoint_dir(spark).rstrip('/')}/restart-test-{uuid.uuid4().hex[:8]}"
+    store = BucketStore(spark, f"{root}/store", 8)
+
+    def maintain():
+        table = maintain_outcome_in_state(spark, study.cohort, f"{root}/input/c*", store, f"{root}/progress")
+        return rows(table), store.latest().tables["outcome"]["folders"]
+
+    late = F.col("charttime") < F.lit(CUTS[1]).cast("timestamp_ntz")
+    kdigo.limit(0).write.parquet(f"{root}/input/c0")
+    nothing, _ = maintain()
+    assert nothing == rows(O.incident_aki_outcome(study.cohort, kdigo.limit(0))) != []
+    kdigo.where(~late).write.parquet(f"{root}/input/c1")
+    assert maintain()[0] == rows(O.incident_aki_outcome(study.cohort, kdigo.where(~late))) != nothing
+    kdigo.where(late).write.parquet(f"{root}/input/c2")
+    final, folders = maintain()
+    assert final == rows(O.incident_aki_outcome(study.cohort, kdigo))
+    kdigo.write.parquet(f"{root}/input/c3")  # every row once more
+    assert maintain() == (final, folders)
+    # A higher stage for one stay writes only its bucket again.
+    sick = next(r for r in final if r[1] and r[3] < 3)
+    event = kdigo.where((F.col("stay_id") == sick[0]) & (F.col("charttime") == sick[2]))
+    event.withColumn("aki_stage", F.lit(3).cast(kdigo.schema["aki_stage"].dataType)).write.parquet(f"{root}/input/c4")
+    raised, now = maintain()
+    assert set(raised) - set(final) == {(*sick[:3], 3, sick[4])} and sum(now[b] != folders[b] for b in folders) == 1
