@@ -79,3 +79,36 @@ def test_url_verdicts(spark):
     assert [got[i].rule for i in range(10)] == [None, None, None, "com/", "www.example.com/en/", "example.com/en/", None, "net/es/", None, None]
     assert [got[i].verdict for i in (3, 4, 5, 7, 10, 11)] == ["allow", "allow", "block", "block", "block", "allow"]
     assert judge_urls(pages.limit(0), None).count() == 0
+
+
+# Made up for the test: no host or path of these stands in the table that the classifier learns from.
+UNSEEN_BLOCKED = """
+https://grand-casino.example.org/vip http://casino4you.example.com/en/4 https://pokerstarz.example.net/tables http://viagra-now.example.com/
+https://cheap-cialis.example.org/de/5 http://xxx-girls.example.net/1 https://porn-tube.example.com/fr/6 http://buy-pills.example.org/checkout
+https://slots-online.example.net/es/7 http://replica-shop.example.com/watches https://payday-cash.example.org/loans http://ad-tracker.example.com/click
+https://diary.example.com/free-casino-spins http://attic.example.org/buy-viagra-cheap https://lamp.example.net/porn/videos/3 http://barn.example.com/crack-keygen-download
+""".split()
+UNSEEN_ALLOWED = """
+https://city-library.example.org/opening http://museum-of-art.example.com/en/4 https://evening-news.example.net/sports http://gardening.example.com/
+https://school-books.example.org/de/5 http://river-research.example.net/1 https://weather-maps.example.com/fr/6 http://bread-recipes.example.org/rye
+https://mountain-railway.example.net/es/7 http://history-club.example.com/letters https://university-hospital.example.org/wards http://chess-news.example.com/games
+https://diary.example.com/museum-visit http://attic.example.org/garden-tools https://lamp.example.net/school/lessons/3 http://qelvun.example.com/de/918
+""".split()
+
+
+def test_urls_of_unseen_hosts(spark):
+    urls = UNSEEN_BLOCKED + UNSEEN_ALLOWED
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {r.page_id: r.verdict for r in judge_urls(pages, fit_url_classifier(labelled_urls(spark)), rules=()).collect()}
+    caught = [u for i, u in enumerate(urls) if got[i] == "block"]
+    assert len(set(caught) & set(UNSEEN_BLOCKED)) >= 0.8 * len(UNSEEN_BLOCKED)
+    assert len(set(caught) & set(UNSEEN_ALLOWED)) <= 0.05 * len(UNSEEN_ALLOWED)
+
+
+def test_own_url_table(spark):
+    """Labels decide, not words: here gardens are blocked. Null labels and urls are ignored."""
+    rows = [(f"http://garden{i}.example.com/", 1) for i in range(9)] + [(f"http://casino{i}.example.com/", 0) for i in range(30)]
+    labelled = spark.createDataFrame([*rows, (None, 1), ("http://x.example.com/", None)], "url string, blocked int")
+    pages = spark.createDataFrame([(1, "http://my-garden.example.com/"), (2, "http://my-casino.example.com/")], "page_id long, url string")
+    assert {r.page_id: r.verdict for r in judge_urls(pages, fit_url_classifier(labelled), ()).collect()} == {1: "block", 2: "allow"}
+    assert fit_url_classifier(labelled.where("blocked = 1")) is None
