@@ -1,6 +1,7 @@
 import random
 import re
 
+from cohortlens.llm import decontamination
 from cohortlens.llm.decontamination import decontaminate, find_contamination
 from tests.llm.conftest import lower
 
@@ -45,6 +46,14 @@ def test_hits_equal_a_comparison_of_all_windows(spark, documents):
         assert (row.n_words, row.n_hit, row["items"]) == by_hand(texts[row.doc_id], items)
 
 
+def test_large_benchmark_is_joined_by_shuffle(spark, documents, monkeypatch):
+    texts, items = cases()
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    monkeypatch.setattr(decontamination, "BROADCAST_WORDS", 0)
+    got = find_contamination(documents(texts), bench).collect()
+    assert {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in got} == {i: by_hand(t, items) for i, t in enumerate(texts)}
+
+
 def test_long_items_only(spark, documents):
     texts, items = cases()
     items = [x for x in items if len(WORD.findall(x[1] or "")) >= 13]
