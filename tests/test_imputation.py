@@ -65,6 +65,21 @@ def test_root_splits_where_the_squared_error_falls_most():
     assert (tree.feature[0], tree.number[0]) == min(errors, key=errors.get)
 
 
+def test_values_are_sorted_once_however_deep_the_trees(monkeypatch):
+    r = np.random.default_rng(3)
+    x, y, sorts, argsort = r.normal(size=(200, 5)), r.normal(size=200), [], np.argsort
+    monkeypatch.setattr(np, "argsort", lambda *a, **k: sorts.append(1) or argsort(*a, **k))
+    forest = grow_forest(x, y, [[1], [2], [3]], 200)
+    assert len(forest.feature) > 500 and len(sorts) == 5
+
+
+def test_of_equal_features_the_first_splits():
+    r = np.random.default_rng(12)
+    x, y = r.normal(size=(150, 2)), r.normal(size=150)
+    tree = grow_forest(np.column_stack([x, x, -x]), y, [[4]], 150)
+    assert set(tree.feature) == {-1, 0, 1}
+
+
 def test_not_a_number_is_missing_and_partitions_do_not_matter(spark):
     r = np.random.default_rng(8)
     rows = [(i, float(v), float(2 * v) if i % 7 else float("nan"), None, "kept") for i, v in enumerate(r.normal(size=140))]
